@@ -125,6 +125,7 @@ class RaceData:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._shared_laps: tuple[frozenset, DataFrame] | None = None
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
@@ -140,9 +141,24 @@ class RaceData:
         return clean_laps(self.lap_log)
 
     def lap_rows(self, *columns: str) -> DataFrame:
-        """Cleaned lap rows with only the given columns (narrow de-duplication)."""
+        """Cleaned lap rows with only the given columns (narrow de-duplication).
+
+        After ``share_lap_rows``, requests covered by the shared columns are
+        projections of that one de-duplicated table.
+        """
+        if self._shared_laps is not None and set(columns) <= self._shared_laps[0]:
+            return self._shared_laps[1].select(*columns)
         return clean_laps(self.lap_log, columns)
 
+    def share_lap_rows(self, *columns: str) -> None:
+        """Serve later ``lap_rows`` calls from one de-duplication of ``columns``.
+
+        For a plan that combines several lap metrics: the branches then hold
+        the same de-duplication, so Spark runs its shuffle once and reuses it
+        instead of shuffling the raw log once per metric.
+        """
+        self._shared_laps = (frozenset(columns), clean_laps(self.lap_log, columns))
+
     def lap_values(self, *columns: str) -> DataFrame:
         """Typed lap columns *without* de-duplication.
 
