@@ -1,11 +1,11 @@
 """Tokenise whole texts by encoding each distinct word once.
 
-Neither vocabulary ever merges across a cut that stands before a single
-space followed by a visible character, nor between a letter or digit and the
-full stop or comma after it.  A text may be cut there and its pieces encoded
-apart.  Natural text repeats its words, so most pieces are found in a table
-of pieces met before and only new ones reach the tokenizers library.  The
-table is emptied when it grows past ``MAX_PIECES``, so memory stays bounded
+Byte-level and word-level BPE vocabularies never merge across a space that
+separates two visible characters, nor between a letter or digit and the full
+stop or comma after it.  A text may be cut there and its pieces encoded
+apart.  Natural text repeats its words, so most pieces are found among those
+met before and only new ones reach the tokenizers library.  The pieces met
+are forgotten when they outgrow ``MAX_PIECES``, so memory stays bounded
 whatever the texts are.
 """
 
@@ -23,11 +23,31 @@ from tokenizers import Tokenizer
 
 MAX_PIECES = 1_500_000
 #: Bytes of text encoded at a time; batches hold as many rows as fit.
-BATCH_BYTES = 32_000_000
+BATCH_BYTES = 16_000_000
 
+#: A space that another white-space character or the end follows isn't a safe cut.
 _SAFE_CUT = re.compile(r" (?=\S)")
-#: Marks a piece that no space precedes: the first of a text, or a split-off stop.
-_BARE = "\0"
+_SPACES = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_UNSAFE = f" ([{_SPACES}]|$)"
+#: Opens the special strings of the vocabularies; texts with it are encoded whole.
+_SPECIAL = "<|"
+
+
+def take_runs(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs ``pool[start:start + length]``, end to end."""
+    shift = (starts - (np.cumsum(lengths) - lengths)).astype(np.int32)
+    return pool[np.repeat(shift, lengths) + np.arange(int(lengths.sum()), dtype=np.int32)]
+
+
+def sum_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive runs of ``values`` of the given sizes."""
+    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    ends = np.cumsum(sizes)
+    return total[ends] - total[ends - sizes]
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
 
 
 class PieceEncoder:
@@ -35,114 +55,120 @@ class PieceEncoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.lowers = len({tuple(self.tokenizer.encode(x, add_special_tokens=False).ids)
-                           for x in (" Word", " word")}) == 1
-        self._reset()
-
-    def _reset(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.starts = np.zeros(0, np.int64)
+        vocabulary = self.tokenizer.get_vocab()
+        #: Vocabularies that mark word ends ignore case and white space.
+        self.marks_ends = any(x.endswith("</w>") for x in vocabulary)
+        self.is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_edge[[i for x, i in vocabulary.items()
+                      if (x.endswith("</w>") if self.marks_ends else x.startswith("Ġ"))]] = True
+        self.stops = np.array([self.tokenizer.encode(x, add_special_tokens=False).ids[0] for x in ".,"], np.uint32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
         self.lengths = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
-    def _append(self, lengths: np.ndarray, ids: np.ndarray) -> int:
-        """Add entries to the id pool; returns the row of the first."""
-        first = len(self.lengths)
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.pool = np.concatenate([self.pool, ids])
-        return first
-
-    def _ids(self, rows: np.ndarray) -> np.ndarray:
-        """Ids of the given pool rows, end to end."""
-        lengths = self.lengths[rows]
-        shift = self.starts[rows] - (np.cumsum(lengths) - lengths)
-        return self.pool[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
-
-    def _split(self, piece: str) -> tuple[str, str]:
-        """A piece as the word to encode and a stop after it (or nothing)."""
-        stem, stop = piece, ""
-        if piece[-1:] in (".", ",") and piece[-2:-1].isalnum():
-            stem, stop = piece[:-1], _BARE + piece[-1]
-        if self.lowers and stem.isascii():
-            stem = stem.lower()
-        return stem, stop
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Enter pieces that the table lacks."""
-        parts = [self._split(piece) for piece in pieces]
-        unseen = [x for x in dict.fromkeys(chain.from_iterable(parts)) if x and x not in self.rows]
-        if "" in pieces and "" not in self.rows:
-            unseen.append("")
-        if unseen:
-            texts = [x[1:] if x[:1] == _BARE else " " + x for x in unseen]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            first = self._append(lengths, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
-            self.rows.update(zip(unseen, range(first, first + len(unseen)), strict=True))
-        for piece, (stem, stop) in zip(pieces, parts, strict=True):
-            if not stop:
-                self.rows[piece] = self.rows[stem]
-        joined = [(piece, self.rows[stem], self.rows[stop])
-                  for piece, (stem, stop) in zip(pieces, parts, strict=True) if stop]
-        if joined:
-            pairs = np.array([x[1:] for x in joined], np.int64)
-            first = self._append(self.lengths[pairs].sum(axis=1), self._ids(pairs.ravel()))
-            self.rows.update((x[0], first + i) for i, x in enumerate(joined))
-
-    def _find(self, pieces: list[str]) -> np.ndarray:
-        missing = [x for x in pieces if x not in self.rows]
-        if missing:
-            self._learn(list(dict.fromkeys(missing)))
-        return np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))
-
-    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pool rows of all pieces of the texts, and the number of pieces of each text."""
-        if len(self.rows) > MAX_PIECES:
-            self._reset()
-        texts = texts.cast(pa.large_string()).fill_null("")
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and lengths of texts, each encoded whole by the library."""
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and lengths of words made of letters only, encoded as one running text."""
+        if not len(words):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        text = " " + " ".join(words.to_numpy(zero_copy_only=False))
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        edges = np.flatnonzero(self.is_edge[ids])
+        if len(edges) != len(words):  # a few letters turn into several characters in lower case
+            return self._encode_each([" " + x for x in words.to_pylist()])
+        bounds = [-1, *edges] if self.marks_ends else [*edges, len(ids)]
+        return ids, np.diff(bounds)
+
+    def _learn(self, stems: pa.Array) -> np.ndarray:
+        """Enter stems that aren't known yet; returns their rows."""
+        plain = pc.match_substring_regex(stems, r"^\pL+$")
+        words, others = stems.filter(plain), stems.filter(pc.invert(plain))
+        ids, lengths = self._encode_words(words)
+        more, sizes = self._encode_each([" " + x if x or not self.marks_ends else "" for x in others.to_pylist()])
+        is_word = plain.to_numpy(zero_copy_only=False)
+        rows = len(self.known) + np.where(is_word, np.cumsum(is_word) - 1, len(words) + np.cumsum(~is_word) - 1)
+        self.known = pa.concat_arrays([self.known, words, others])
+        self.lengths = np.concatenate([self.lengths, lengths, sizes])
+        self.pool = np.concatenate([self.pool, ids, more])
+        return rows
+
+    def _find(self, stems: pa.Array) -> np.ndarray:
+        """Rows of distinct stems in the table, entered there where they are new."""
+        if len(self.known) > MAX_PIECES:
+            self._forget()
+        found = pc.index_in(stems, value_set=self.known)
+        rows = found.fill_null(-1).to_numpy().astype(np.int64)
+        if found.null_count:
+            rows[rows < 0] = self._learn(stems.filter(pc.is_null(found)))
+        return rows
+
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and lengths of distinct pieces that stand after a space."""
+        stopped = pc.match_substring_regex(pieces, r"[\pL\pN][.,]$")
+        has_stop = stopped.to_numpy(zero_copy_only=False)
+        comma = pc.ends_with(pieces, ",").to_numpy(zero_copy_only=False)
+        stems = pc.if_else(stopped, pc.utf8_rtrim(pieces, characters=".,"), pieces)
+        stems = (pc.ascii_lower(stems) if self.marks_ends else stems).dictionary_encode()
+        rows = self._find(stems.dictionary)[stems.indices.to_numpy()]
+        lengths = np.stack([self.lengths[rows], has_stop], axis=1).ravel()
+        starts = np.stack([_starts(self.lengths)[rows], len(self.pool) + comma], axis=1).ravel()
+        return take_runs(np.concatenate([self.pool, self.stops]), starts, lengths), self.lengths[rows] + has_stop
+
+    def _cut(self, texts: pa.Array) -> pa.Array:
+        """Texts as lists of pieces; all but the first of a text stand after a space."""
         words = pc.split_pattern(texts, " ")
+        if self.marks_ends:
+            return words
+        unsafe = pc.match_substring_regex(texts, _UNSAFE).to_numpy(zero_copy_only=False)
+        if not unsafe.any():
+            return words
+        again = pa.array([_SAFE_CUT.split(x) for x in texts.filter(pa.array(unsafe)).to_pylist()], words.type)
+        order = np.where(unsafe, len(words) + np.cumsum(unsafe) - 1, np.arange(len(words)))
+        return pa.concat_arrays([words, again]).take(pa.array(order))
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, where each piece's run lies in it, and the number of pieces of each text."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        whole = pc.match_substring(texts, _SPECIAL)
+        special = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        kept = pc.if_else(whole, "", texts) if len(special) else texts
+        words = self._cut(kept)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
         codes = coded.indices.to_numpy()
-        sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
-        firsts = np.cumsum(sizes) - sizes
-        rows = self._find(distinct)[codes]
-        rows[firsts] = self._find([_BARE + distinct[code] for code in codes[firsts]])
-        # A cut before white space is not safe: texts with such a cut are cut anew.
-        spaced = pc.utf8_is_space(pc.utf8_slice_codeunits(coded.dictionary, 0, 1))
-        unsafe = pc.or_(spaced, pc.equal(coded.dictionary, "")).to_numpy(zero_copy_only=False)[codes]
-        unsafe[firsts] = False
-        if unsafe.any():
-            again = np.flatnonzero(_sum_runs(unsafe, sizes))
-            parts = np.split(rows, firsts[1:])
-            for i in again:
-                pieces = _SAFE_CUT.split(texts[i].as_py())
-                pieces[0] = _BARE + pieces[0]
-                parts[i] = self._find(pieces)
-                sizes[i] = len(pieces)
-            rows = np.concatenate(parts)
-        return rows, sizes
+        pool, sizes = self._pieces(coded.dictionary)
+        starts, lengths = _starts(sizes)[codes], sizes[codes]
+        counts = pc.list_value_length(words).to_numpy().astype(np.int64)
+        firsts = _starts(counts)
+        if not self.marks_ends:
+            ids, bare = self._encode_each(coded.dictionary.take(pa.array(codes[firsts])).to_pylist())
+            starts[firsts], lengths[firsts] = len(pool) + _starts(bare), bare
+            pool = np.concatenate([pool, ids])
+        if len(special):
+            ids, bare = self._encode_each(texts.take(pa.array(special)).to_pylist())
+            starts[firsts[special]], lengths[firsts[special]] = len(pool) + _starts(bare), bare
+            pool = np.concatenate([pool, ids])
+        return pool, starts, lengths, counts
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text; a null counts as empty."""
-        rows, sizes = self._look_up(texts)
-        return _sum_runs(self.lengths[rows], sizes)
+        _, _, lengths, counts = self._look_up(texts)
+        return sum_runs(lengths, counts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of ids of each text."""
-        rows, sizes = self._look_up(texts)
-        return self._ids(rows), _sum_runs(self.lengths[rows], sizes)
-
-
-def _sum_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sums of consecutive runs of ``values`` of the given sizes."""
-    total = np.concatenate([[0], np.cumsum(values)])
-    ends = np.cumsum(sizes)
-    return total[ends] - total[ends - sizes]
+        pool, starts, lengths, counts = self._look_up(texts)
+        return take_runs(pool, starts, lengths), sum_runs(lengths, counts)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
     """The encoder of this Python worker; later tasks of the worker reuse its table."""
     return PieceEncoder(tokenizer_json)
