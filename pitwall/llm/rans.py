@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 LANES = 4096
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 21
 CHECKPOINT_ROWS = 256
 #: Frequencies of a table add up to two to this power.
 PRECISION = 18

@@ -21,9 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_PIECES = 1_500_000
+MAX_PIECES = 1_000_000
 #: Bytes of text encoded at a time; batches hold as many rows as fit.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 8_000_000
 
 #: A space that another white-space character or the end follows isn't a safe cut.
 _SAFE_CUT = re.compile(r" (?=\S)")
@@ -185,6 +185,7 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str,
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(size)]
         for start, end in zip(edges, edges[1:], strict=False):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def read_tokenizer(path: str) -> str:
