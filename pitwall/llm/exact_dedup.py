@@ -88,7 +88,7 @@ def find_copies(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, with all their columns."""
     dropped = find_copies(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return join_small(docs, save(dropped, "copies"), ["doc_id"], "left_anti").select(docs.columns)
+    return docs.join(save(dropped, "copies").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import join_small, save
+from pitwall.llm.common import save
 from pitwall.llm.components import connected_components
 from pitwall.llm.shingles import mix, weighted_sets
 from pitwall.llm.tokens import by_bytes
@@ -123,12 +123,13 @@ def similar_links(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     keys = save(docs.select("doc_id", "text").mapInArrow(_bands, "doc_id long, keys array<long>"), "band_keys")
     rows = keys.select("doc_id", F.explode("keys").alias("key"))
     ends = rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = join_small(rows, save(ends, "band_ends"), ["key"]).select(
+    pairs = rows.join(save(ends, "band_ends").hint("merge"), "key").select(
         F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
     pairs = save(pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                  "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    units = save(join_small(docs.select("doc_id", "text"), save(wanted, "wanted"), ["doc_id"], "left_semi")
+    # The ids grow with the documents, so texts are joined with them by a shuffle at every size.
+    units = save(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
                  .mapInArrow(_weighted_shingles, "doc_id long, units binary"), "weighted_shingles")
     both = (pairs.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
             .join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b"))
@@ -144,7 +145,7 @@ def find_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     doc_id share its group.  Other columns are ignored.
     """
     groups = connected_components(similar_links(docs, least)).select(F.col("node").alias("doc_id"), "component")
-    rows = join_small(docs.select("doc_id"), save(groups, "groups"), ["doc_id"], "left")
+    rows = docs.select("doc_id").join(groups.hint("merge"), "doc_id", "left")
     group = F.coalesce("component", "doc_id")
     return rows.select("doc_id", group.alias("group_id"), group.eqNullSafe(F.col("doc_id")).alias("kept"))
 
@@ -152,7 +153,7 @@ def find_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 def drop_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One document of each group of near duplicates, with all its columns."""
     dropped = save(find_near_copies(docs, least).where("NOT kept").select("doc_id").distinct(), "near_copies")
-    return join_small(docs, dropped, ["doc_id"], "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
