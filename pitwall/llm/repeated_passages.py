@@ -175,7 +175,8 @@ def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     keys = [np.frombuffer(x, np.uint32) for x in rows["keys"]]
     every = np.sort(np.concatenate(keys))
     shared = np.unique(every[1:][every[1:] == every[:-1]])
-    kept = [np.unique(x[np.isin(x, shared, assume_unique=False)]).tobytes() for x in keys]
+    shared = np.append(shared, np.uint32(0xFFFFFFFF))  # so that every key has a place
+    kept = [np.unique(x[shared[np.searchsorted(shared[:-1], x)] == x]).tobytes() for x in keys]
     return pd.DataFrame({"chunk": rows["chunk"], "part": [{"task": int(t), "keys": k} for t, k in
                                                           zip(rows["task"], kept, strict=True)]})
 
