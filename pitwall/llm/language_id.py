@@ -22,8 +22,8 @@ from pitwall.llm.tokens import by_bytes
 
 #: The dictionaries are learned from about so many labelled documents of each language, this many characters of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 600, 2000
-#: Words of the dictionaries that decide, and of those that decide ties of the first.
-DICTIONARY_WORDS = (6000, 400)
+#: Words of the dictionaries that decide, and of smaller ones that are added while the decision is too narrow.
+DICTIONARY_WORDS = (6000, 2000, 700, 250, 80, 25)
 LEVEL = 6
 #: Texts are compressed in blocks of this size, so that the dictionary matters to all of a long text.
 BLOCK_BYTES = 2000
@@ -65,10 +65,10 @@ def classifier(dictionaries: dict[str, tuple[str, ...]]) -> Callable[[pa.Array],
     stages = [[compressor(x[i]) for x in dictionaries.values()] for i in range(len(DICTIONARY_WORDS))]
 
     def decide(text: bytes) -> tuple[int, float]:
-        best, margin = -1, 0.0
+        best, margin, sizes = -1, 0.0, [0] * len(dictionaries)
         for compressors in stages:
-            sizes = [sum(len(c.compress(text[i:i + BLOCK_BYTES])) for i in range(0, len(text), BLOCK_BYTES))
-                     for c in compressors]
+            sizes = [size + sum(len(c.compress(text[i:i + BLOCK_BYTES])) for i in range(0, len(text), BLOCK_BYTES))
+                     for size, c in zip(sizes, compressors, strict=True)]
             order = sorted(range(len(sizes)), key=sizes.__getitem__)
             best = order[0]
             margin = 1 - sizes[best] / sizes[order[1]] if len(order) > 1 else 1.0

@@ -33,6 +33,8 @@ WINDOWS = PASSAGE_BYTES - ANCHOR_BYTES + 1
 CONTEXT_BYTES = WINDOWS + PASSAGE_BYTES - 1
 #: Bytes of text in a chunk, and for each task that compares contexts.
 CHUNK_BYTES, TASK_BYTES = 2_000_000, 16_000_000
+#: Marks a context that several documents of its chunk have.
+_SEVERAL = 128
 _NO_DOC = np.iinfo(np.int64).max
 _CHUNK = "chunk long, doc_ids array<long>, lengths array<long>, text binary"
 
@@ -115,10 +117,15 @@ def _context_bytes(text: np.ndarray, first: np.ndarray, windows: np.ndarray) ->
     rows = np.ndarray((len(text) + 1,), f"V{CONTEXT_BYTES}", padded, strides=(1,))[first]
     rows = rows.view(np.uint8).reshape(-1, CONTEXT_BYTES)
     rows[np.arange(CONTEXT_BYTES)[None, :] >= (windows + PASSAGE_BYTES - 1)[:, None]] = 0
+    return rows, _content(rows, windows)
+
+
+def _content(rows: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """A hash of each context."""
     found = windows.astype(np.uint64)
     for word in rows.view("<u8").T:
         found = mix(found * np.uint64(0x9E3779B97F4A7C15) + word)
-    return rows, found
+    return found
 
 
 def _open(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,7 +191,7 @@ def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
 def _contexts(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The different contexts of each chunk's shared anchors by task, each with the first of its documents."""
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zipper = zstd.ZstdCompressor(level=1)
+        zipper = zstd.ZstdCompressor(level=3)
         for row in _rows(batches):
             text, lengths, ids = _open(row)
             first, windows, hashes, doc = find_contexts(text, lengths)
@@ -204,11 +211,12 @@ def _contexts(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for number, x in enumerate(_split(chosen, task[kept][chosen], tasks)):
                 if len(x):
                     one = chosen[x]
+                    several = owner[one] != owner[last[x]]
                     yield pa.RecordBatch.from_pydict({
                         "task": pa.array([number], pa.int32()), "chunk": pa.array([row["chunk"]], pa.int64()),
-                        "anchors": [hashes[kept][one].tobytes()], "contents": [content[one].tobytes()],
-                        "windows": [windows[kept][one].astype(np.uint8).tobytes()],
-                        "first_docs": [owner[one].tobytes()], "last_docs": [owner[last[x]].tobytes()],
+                        "anchors": [_key(hashes[kept][one]).tobytes()],
+                        "windows": [(windows[kept][one] | several * _SEVERAL).astype(np.uint8).tobytes()],
+                        "first_docs": [zipper.compress(owner[one].tobytes())],
                         "data": [zipper.compress(data[one].tobytes())]})
 
     return contexts
@@ -216,19 +224,18 @@ def _contexts(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 def _first_docs(rows: pd.DataFrame) -> pd.DataFrame:
     """For each chunk the windows of its contexts that an earlier document has, with the first such document."""
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x, kind) for x in rows[name]])
-
-    content, windows, doc, last = (joined(*x) for x in (
-        ("contents", np.uint64), ("windows", np.uint8), ("first_docs", np.int64), ("last_docs", np.int64)))
-    sizes = [len(x) // 8 for x in rows["contents"]]
-    data = np.concatenate([np.frombuffer(zstd.ZstdDecompressor().decompress(x), np.uint8).reshape(-1, CONTEXT_BYTES)
-                           for x in rows["data"]])
+    unzip = zstd.ZstdDecompressor().decompress
+    marks = [np.frombuffer(x, np.uint8) for x in rows["windows"]]
+    sizes = [len(x) for x in marks]
+    several, windows = np.concatenate(marks) >= _SEVERAL, np.concatenate(marks) % _SEVERAL
+    doc = np.concatenate([np.frombuffer(unzip(x), np.int64) for x in rows["first_docs"]])
+    data = np.concatenate([np.frombuffer(unzip(x), np.uint8).reshape(-1, CONTEXT_BYTES) for x in rows["data"]])
+    content = _content(data, windows)
     _, sample, kind = np.unique(content, return_index=True, return_inverse=True)
     first = np.full(len(sample), _NO_DOC)
     np.minimum.at(first, kind, doc)
     # Equal contexts count as one; different ones of an anchor may share a part.
-    anchor = joined("anchors", np.uint64)[sample]
+    anchor = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["anchors"]])[sample]
     order = np.argsort(anchor, kind="stable")
     same = anchor[order][1:] == anchor[order][:-1]
     mixed = order[np.append(same, False) | np.append(False, same)] if len(order) > 1 else order[:0]
@@ -247,7 +254,7 @@ def _first_docs(rows: pd.DataFrame) -> pd.DataFrame:
             best.ravel()[at] = np.minimum(best.ravel()[at], first[member].min())
     found = best[kind]
     counted = np.arange(WINDOWS)[None, :] < windows[:, None]
-    repeated = counted & (found < last[:, None])
+    repeated = counted & (several[:, None] | (found < doc[:, None]))
     # Runs of windows with one first document.
     begins = repeated & ~np.pad(repeated[:, :-1] & (found[:, 1:] == found[:, :-1]), ((0, 0), (1, 0)))
     stops = repeated & ~np.pad(repeated[:, 1:] & (found[:, 1:] == found[:, :-1]), ((0, 0), (0, 1)))
@@ -319,8 +326,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = anchors.groupBy("task").applyInPandas(_shared_anchors, "chunk long, part struct<task: int, keys: binary>")
     shared = shared.groupBy("chunk").agg(F.collect_list("part").alias("parts"))  # no more than the chunk's own anchors
     contexts = chunks.join(shared.hint("merge"), "chunk").mapInArrow(_contexts(tasks), (
-        "task int, chunk long, anchors binary, contents binary, windows binary, first_docs binary, last_docs binary, "
-        "data binary"))
+        "task int, chunk long, anchors binary, windows binary, first_docs binary, data binary"))
     repeats = contexts.groupBy("task").applyInPandas(
         _first_docs, "chunk long, part struct<contents: binary, starts: binary, stops: binary, docs: binary>")
     repeats = save(repeats, "repeats").groupBy("chunk").agg(F.collect_list("part").alias("parts"))
