@@ -27,6 +27,8 @@ DICTIONARY_WORDS = (6000, 2000, 700, 250, 80, 25)
 LEVEL = 6
 #: Texts are compressed in blocks of this size, so that the dictionary matters to all of a long text.
 BLOCK_BYTES = 2000
+#: Shorter texts are filled up with spaces: zstandard stores what it can't shrink enough as it is, whatever the dictionary.
+LEAST_BYTES = 400
 #: The best language must save at least this share against the second.
 LEAST_MARGIN = 0.0005
 UNKNOWN = "und"
@@ -65,6 +67,7 @@ def classifier(dictionaries: dict[str, tuple[str, ...]]) -> Callable[[pa.Array],
     stages = [[compressor(x[i]) for x in dictionaries.values()] for i in range(len(DICTIONARY_WORDS))]
 
     def decide(text: bytes) -> tuple[int, float]:
+        text = text.ljust(LEAST_BYTES)
         best, margin, sizes = -1, 0.0, [0] * len(dictionaries)
         for compressors in stages:
             sizes = [size + sum(len(c.compress(text[i:i + BLOCK_BYTES])) for i in range(0, len(text), BLOCK_BYTES))
