@@ -1,8 +1,8 @@
 """Session and storage helpers.
 
 Jobs that write tables or cut lineage use the folder the cluster names in
-``spark.checkpoint.dir``.  Only when a session has none (a laptop run or a
-test) is a private folder created and registered.
+``spark.checkpoint.dir``.  Only a local session that has none
+(a laptop run or a test) gets a private folder; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -60,6 +60,8 @@ def storage_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="pitwall-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")

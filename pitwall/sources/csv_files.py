@@ -80,11 +80,15 @@ def _read(spark: SparkSession, folder: str, glob: str, columns) -> DataFrame:
         .option("pathGlobFilter", glob)
         .csv(folder)
     )
+    # Names arrive URL-encoded, but for a plus sign.
+    name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
     return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.row_index").alias("stored_pos"),
+        name.alias("file_name"),
+        # Splits of a file by their place in it, rows of a split in reading order.
+        F.struct(F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("row")).alias("stored_pos"),
         "*",
-    ).drop("_metadata")
+    )
 
 
 def read_lap_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +108,7 @@ def read_weather_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def unrouted_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files in the folder that are neither lap nor weather files."""
     files = spark.read.format("binaryFile").load(folder).select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"))
+        F.url_decode(F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\+", "%2B")).alias("file_name"))
     return files.where(
         ~F.col("file_name").endswith("-Race.csv")
         & ~F.col("file_name").endswith("-Race-weather.csv"))

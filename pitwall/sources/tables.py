@@ -53,7 +53,7 @@ LAP_COLUMNS = {
 _PLAIN_LAP_COLUMNS = [
     "driver", "driver_number", "team", "lap_number", "position", "compound", "stint",
     "tyre_life", "fresh_tyre", "deleted", "speed_fl", "speed_st", "lap_start_date",
-    "lap_time_in_seconds",
+    "lap_time_in_seconds", "track_status",
 ]
 for _c in _PLAIN_LAP_COLUMNS:
     LAP_COLUMNS[_c] = ((lambda c=_c: F.col(c)), [_c])
@@ -66,14 +66,15 @@ LAP_TABLE_COLUMNS = [
 ]
 
 
-def clean_laps(lap_log: DataFrame, columns=None) -> DataFrame:
+def clean_laps(lap_log: DataFrame, columns=None, shared: bool = False) -> DataFrame:
     """Typed lap rows, one per (race_file, row_index), copies dropped.
 
     Only the raw columns behind ``columns`` (default: the lap table's
     columns) are read and shuffled: rows sharing (file_name, row_index) are
     identical copies, so de-duplicating the needed columns is exact, and a
     narrow shuffle is much cheaper than carrying the whole raw row.  The
-    de-duplication is a partial aggregate, combined map-side.
+    de-duplication is a partial aggregate, combined map-side.  Filters on the
+    result reach the scan, unless it is ``shared`` by plans with different ones.
     """
     columns = list(columns or LAP_TABLE_COLUMNS)
     raw = ["file_name", "row_index"]
@@ -81,7 +82,8 @@ def clean_laps(lap_log: DataFrame, columns=None) -> DataFrame:
         for r in LAP_COLUMNS[c][1]:
             if r not in raw:
                 raw.append(r)
-    dedup = lap_log.select(*raw).dropDuplicates(["file_name", "row_index"])
+    rows = lap_log.select(*raw)
+    dedup = rows.dropDuplicates(["file_name", "row_index"]) if shared else rows.distinct()
     return dedup.select(*[LAP_COLUMNS[c][0]().alias(c) for c in columns])
 
 
@@ -157,7 +159,7 @@ class RaceData:
         the same de-duplication, so Spark runs its shuffle once and reuses it
         instead of shuffling the raw log once per metric.
         """
-        self._shared_laps = (frozenset(columns), clean_laps(self.lap_log, columns))
+        self._shared_laps = (frozenset(columns), clean_laps(self.lap_log, columns, shared=True))
 
     def lap_values(self, *columns: str) -> DataFrame:
         """Typed lap columns *without* de-duplication.
