@@ -4,12 +4,14 @@ and the lap quarantine with the first failing rule.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import interval_micros
 from pitwall.sources import RaceData
-from pitwall.sources.sinks import write_table
+from pitwall.sources.sinks import read_table, stored, write_table
 
 # Plausible speed-trap range (km/h).
 SPEED_MIN = 50.0
@@ -88,49 +90,37 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def foreign_key_offenders(d: RaceData) -> DataFrame:
-    """(check_name, value, offending_rows) for every dangling reference."""
+def dangling_rows(d: RaceData) -> DataFrame:
+    """(check_name, value, row) for every row with a reference that points nowhere; the row is JSON."""
     q = d.raw("quali_log")
     cal = d.raw("race_calendar")
     circuits = d.raw("circuit_info").select("circuit_id")
-    kw = d.keywords
 
-    def anti(df, col, ref, ref_col, name):
-        bad = df.where(F.col(col).isNotNull()).join(
-            ref.select(F.col(ref_col).alias(col)).distinct(), on=col, how="left_anti")
-        return bad.groupBy(col).agg(F.count("*").alias("offending_rows")).select(
-            F.lit(name).alias("check_name"), F.col(col).cast("string").alias("value"), "offending_rows")
+    def rows(df: DataFrame, name: str, value: str) -> DataFrame:
+        return df.select(F.lit(name).alias("check_name"), F.col(value).cast("string").alias("value"),
+                         F.to_json(F.struct("*")).alias("row"))
+
+    def anti(df: DataFrame, col: str, ref: DataFrame, ref_col: str, name: str) -> DataFrame:
+        known = ref.select(F.col(ref_col).alias(col)).distinct()
+        return rows(df.where(F.col(col).isNotNull()).join(known, on=col, how="left_anti"), name, col)
 
+    unlinked = d.weather_links.where(F.col("race_file").isNull()).select(F.col("weather_file").alias("file_name"))
+    no_circuit = d.races.where(F.col("circuit_id").isNull()).select("race_name", F.col("race_file").alias("file_name"))
     parts = [
         anti(q, "ext_race_id", cal, "ext_race_id", "quali_race"),
         anti(q, "ext_driver_id", d.raw("driver_info"), "driver_id", "quali_driver"),
         anti(cal, "circuit_id", circuits, "circuit_id", "calendar_circuit"),
-        anti(kw, "circuit_id", circuits, "circuit_id", "keyword_circuit"),
+        anti(d.keywords, "circuit_id", circuits, "circuit_id", "keyword_circuit"),
+        rows(d.raw("weather_log").join(unlinked, on="file_name", how="inner"), "weather_race", "file_name"),
+        rows(d.lap_log.join(no_circuit, on="file_name", how="inner"), "race_circuit", "race_name"),
     ]
-    unlinked = d.weather_links.where(F.col("race_file").isNull()).select("weather_file")
-    wrows = d.weather_log.groupBy(F.col("file_name").alias("weather_file")).agg(
-        F.count("*").alias("offending_rows"))
-    parts.append(unlinked.join(wrows, on="weather_file", how="inner").select(
-        F.lit("weather_race").alias("check_name"), F.col("weather_file").alias("value"), "offending_rows"))
-    no_circuit = d.races.where(F.col("circuit_id").isNull()).select("race_name", "race_file")
-    lrows = d.lap_log.groupBy(F.col("file_name").alias("race_file")).agg(F.count("*").alias("n"))
-    parts.append(no_circuit.join(lrows, on="race_file", how="inner").groupBy("race_name").agg(
-        F.sum("n").alias("offending_rows")).select(
-        F.lit("race_circuit").alias("check_name"), F.col("race_name").alias("value"), "offending_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dangling references per check and value (see ``quarantine_foreign_keys`` to set them apart)."""
-    return foreign_key_offenders(RaceData(spark, data_dir))
-
-
-def quarantine_foreign_keys(spark: SparkSession, data_dir: str) -> str:
-    """Write the offending values to a quarantine table; returns its folder."""
-    return write_table(foreign_key_offenders(RaceData(spark, data_dir)), "quarantine_references")
+    """Write rows with dangling references to a quarantine table, and count them per check and value."""
+    return stored(dangling_rows(RaceData(spark, data_dir)), "quarantine_references").groupBy(
+        "check_name", "value").agg(F.count("*").alias("offending_rows"))
 
 
 def lap_rules() -> list[tuple[str, Column]]:
@@ -160,9 +150,8 @@ def checked_laps(d: RaceData) -> DataFrame:
 
 
 def quarantine_bad_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lap rows failing a validity rule, with the first failing rule."""
-    c = checked_laps(RaceData(spark, data_dir))
-    return c.where(F.col("reason").isNotNull()).select("race_file", "row_index", "reason")
+    """Write accepted and quarantined laps apart; returns the quarantined ones with the first failing rule."""
+    return read_table(spark, split_laps(spark, data_dir)[1])
 
 
 def split_laps(spark: SparkSession, data_dir: str) -> tuple[str, str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import file_kind, file_number, race_name_of, season_of
 from pitwall.operators.scalars import scalar_struct
 from pitwall.sources import RaceData
+from pitwall.sources.sinks import stored
 
 
 def file_name_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def name_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_races(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One race record per lap file."""
-    return RaceData(spark, data_dir).races.drop("file_number")
+    """Write the race table: one record per lap file."""
+    return stored(RaceData(spark, data_dir).races.drop("file_number"), "races")
 
 
 def unmapped_races(races: DataFrame) -> DataFrame:
@@ -55,8 +56,8 @@ def unmapped_races(races: DataFrame) -> DataFrame:
 
 
 def remap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute every race's circuit and list the races that stay unmapped."""
-    return unmapped_races(RaceData(spark, data_dir).races)
+    """Write the race table with every race's circuit found anew, and list the races that stay unmapped."""
+    return unmapped_races(build_races(spark, data_dir))
 
 
 def round_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ take that folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.session import new_output_dir
 
@@ -26,3 +27,9 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a table and return what the table holds, in the same columns and types."""
+    table = read_table(df.sparkSession, write_table(df, name, partition_by))
+    return table.select(*[F.col(f.name).cast(f.dataType) for f in df.schema])
