@@ -151,8 +151,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity:
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
-def _packer(level: int, final: bool, capacity: int) -> Callable[[tuple[int], pd.DataFrame], pd.DataFrame]:
-    """Packs one group; sequences with spare room are left open unless it is the final one."""
+def _packer(level: int, final: bool, shortest: int,
+            capacity: int) -> Callable[[tuple[int], pd.DataFrame], pd.DataFrame]:
+    """Packs one group; sequences with spare room are left open unless it is the final one.
+
+    A piece that not even the shortest of all groups fits beside has its
+    sequence for itself, which is never opened again.
+    """
     def pack(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], kind="stable").reset_index(drop=True)
         bins = complete_bins(rows["length"].tolist(), capacity)
@@ -164,32 +169,43 @@ def _packer(level: int, final: bool, capacity: int) -> Callable[[tuple[int], pd.
         rank = np.argsort(lengths, kind="stable")
         before = np.cumsum(lengths) - lengths
         offset = before - np.repeat(before[np.cumsum(sizes) - sizes], sizes)
-        rows["sequence_id"] = (level << 58) + (key[0] << 20) + number[rank]
+        rows["sequence_id"] = (level << 50) + (key[0] << 20) + number[rank]
         rows["offset"] = offset[rank]
-        rows["is_open"] = (capacity - sums > SPARE_TOKENS)[number[rank]] & (not final)
+        spare = capacity - sums
+        is_open = (spare > SPARE_TOKENS) & ((sizes > 1) | (spare >= shortest))
+        rows["is_open"] = is_open[number[rank]] & (not final)
         return rows.drop(columns="packing_group")
 
     return pack
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Give each piece a ``sequence_id`` and its ``offset`` there."""
-    done, level = None, 0
+    """Give each piece a ``sequence_id`` and its ``offset`` there.
+
+    Open sequences are packed again until one group holds their pieces, or
+    until that takes no fewer sequences; then the pieces stay where they were.
+    """
+    done, opened, level = None, None, 0
     while True:
-        n_groups = -(-pieces.count() // GROUP_PIECES)
+        count, shortest = pieces.agg(F.count("*"), F.min("length")).first()
+        n_groups = -(-count // GROUP_PIECES)
         final = n_groups <= 1
 
         grouped = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)),
                                                             F.lit(max(1, n_groups))))
         packed = grouped.groupBy("packing_group").applyInPandas(
-            _packer(level, final, capacity), _PIECES + ", sequence_id long, offset long, is_open boolean")
+            _packer(level, final, shortest, capacity), _PIECES + ", sequence_id long, offset long, is_open boolean")
         if not final:
             packed = save(packed, "packed_pieces")
+            # Each sequence has one piece at its start.
+            if opened is not None and packed.where("offset = 0").count() >= opened.where("offset = 0").count():
+                return done.unionByName(opened)
         closed = packed.where(~F.col("is_open")).drop("is_open")
         done = closed if done is None else done.unionByName(closed)
         if final:
             return done
-        pieces, level = packed.where("is_open").select("doc_id", "piece", "start", "length", "ids_crc32"), level + 1
+        opened = packed.where("is_open").drop("is_open")
+        pieces, level = opened.select("doc_id", "piece", "start", "length", "ids_crc32"), level + 1
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1,

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pitwall.llm.packing import complete_bins, pack_documents
+from pitwall.llm.packing import complete_bins, pack_documents, pack_pieces
 from pitwall.llm.rans import Decoder, Table, encode_block
 from pitwall.llm.token_counts import count_tokens
 from pitwall.llm.token_files import read_token_files, write_token_files
@@ -95,6 +95,23 @@ def test_packing(spark):
     assert pack_documents(frame(spark, []), WORDS).count() == 0
 
 
+def test_packing_ends_when_pieces_stay_apart(spark):
+    # More pieces than one task packs: 70 fits beside neither, 34 only beside one more, 5 beside all.
+    lengths = [70] * 2500 + [34] * 5000 + [5] * 3
+    rows = [(i, 0, 0, n, 0) for i, n in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    found = pack_pieces(pieces, 100).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(lengths)))
+    sequences = defaultdict(list)
+    for r in found:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for places in sequences.values():
+        places.sort()
+        assert [a for a, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+        assert sum(n for _, n in places) <= 100
+    assert 5000 <= len(sequences) <= 5004  # an odd number of 34s may be left over in each task
+
+
 def fewest(lengths, capacity):
     """Fewest bins, by trying every place for each length."""
     best = len(lengths)
