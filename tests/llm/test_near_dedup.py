@@ -79,3 +79,32 @@ def test_groups_against_brute_force(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(expected.values())
     assert drop_near_copies(docs.limit(0)).count() == 0
     assert np.all([expected[i] == i for i in range(len(texts)) if i not in real])
+
+
+def test_pairs_inside_a_family_of_texts(spark):
+    # All texts follow one template and are too different to be copies, but for pairs of them.
+    base, places = invented(500), list(range(500))
+    texts = []
+    for _ in range(150):
+        RNG.shuffle(places)
+        own = list(base)
+        for i in places[:4]:
+            own[i] = RNG.choice(WORDS)
+        for changed in (places[4:8], places[8:12]):
+            text = list(own)
+            for i in changed:
+                text[i] = RNG.choice(WORDS)
+            texts.append(" ".join(text))
+    RNG.shuffle(texts)
+    texts += texts[:20]
+    shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = []
+    for i, x in enumerate(shingles):
+        for j in range(i):
+            shared = len(x & shingles[j])
+            if shared >= 0.8 * (len(x) + len(shingles[j]) - shared):
+                links.append((i, j))
+    expected = smallest_reachable(range(len(texts)), links)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in find_near_copies(docs).collect()}
+    assert len(set(expected.values())) > 100 and found == expected
