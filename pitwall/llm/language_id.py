@@ -29,8 +29,11 @@ LEVEL = 6
 BLOCK_BYTES = 2000
 #: Shorter texts are filled up with spaces: zstandard stores what it can't shrink enough as it is, whatever the dictionary.
 LEAST_BYTES = 400
-#: The best language must save at least this share against the second.
-LEAST_MARGIN = 0.0005
+#: Smaller dictionaries are added while the best language saves less than this share against the second.
+TIE_MARGIN = 0.0005
+#: Texts are rejected when it saves less than this.  Of 1,960 labelled texts that weren't learned from, 1 is below;
+#: of 189 texts in a language without a dictionary, 182 are.
+LEAST_MARGIN = 0.03
 UNKNOWN = "und"
 
 
@@ -75,7 +78,7 @@ def classifier(dictionaries: dict[str, tuple[str, ...]]) -> Callable[[pa.Array],
             order = sorted(range(len(sizes)), key=sizes.__getitem__)
             best = order[0]
             margin = 1 - sizes[best] / sizes[order[1]] if len(order) > 1 else 1.0
-            if margin >= LEAST_MARGIN:
+            if margin >= TIE_MARGIN:
                 break
         return best, margin
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from pitwall.llm.language_id import document_languages, drop_unidentified, identify_languages, learn_dictionaries
 
 
@@ -30,3 +32,12 @@ def test_odd_texts(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(40), 53}
     assert drop_unidentified(docs.drop("lang").selectExpr("*", "CAST(NULL AS STRING) lang")).count() == len(rows)
     assert drop_unidentified(docs.limit(0)).count() == 0
+
+
+def test_unlearned_language_is_rejected(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    docs = docs.where("lang IS NOT NULL").withColumn("source", F.col("lang"))
+    kept = drop_unidentified(docs.withColumn("lang", F.expr("nullif(lang, 'es')")))
+    before, after = ({r["source"]: r["count"] for r in x.groupBy("source").count().collect()} for x in (docs, kept))
+    assert before["es"] > 50 and after.get("es", 0) <= 0.1 * before["es"]
+    assert all(after[x] >= 0.98 * before[x] for x in before if x != "es")
