@@ -21,6 +21,9 @@ def suffix_array(rows: np.ndarray, lengths: np.ndarray, least: int) -> tuple[np.
     padded = np.zeros((len(rows) + 1, 2 * width), np.uint8)
     padded[:-1, :width] = rows
     every = np.ndarray((padded.size - width + 1,), f"S{width}", padded, strides=(1,))
+    # The comparison can't tell the end of a string from a zero there; the shorter suffix comes first.
+    order = np.argsort(lengths[row] - offset, kind="stable")
+    row, offset = row[order], offset[order]
     suffixes = every[row * 2 * width + offset]
     order = np.argsort(suffixes, kind="stable")
     row, offset = row[order], offset[order]

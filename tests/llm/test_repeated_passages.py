@@ -58,6 +58,14 @@ def test_invented_documents(spark):
     assert remove_repeats(empty).count() == 0
 
 
+def test_texts_with_zeros(spark):
+    rng = random.Random(12)
+    for _ in range(3):
+        parts = ["".join(rng.choice(["\0", "\0", "\0\0\0", "a", "b"]) for _ in range(rng.randint(20, 60))) for _ in range(6)]
+        check(spark, [(i, "".join(rng.choice([*parts, "\0" * rng.randint(1, 60), "a"]) for _ in range(rng.randint(0, 6))))
+                      for i in range(500)])
+
+
 def test_given_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     check(spark, [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
