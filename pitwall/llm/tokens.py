@@ -2,7 +2,7 @@
 
 Byte-level and word-level BPE vocabularies never merge across a space that
 separates two visible characters, nor between a letter or digit and the full
-stop or comma after it.  A text may be cut there and its pieces encoded
+stop or comma after it, unless normalising the letter adds a mark.  A text may be cut there and its pieces encoded
 apart.  Natural text repeats its words, so most pieces are found among those
 met before and only new ones reach the tokenizers library.  The pieces met
 are forgotten when they outgrow ``MAX_PIECES``, so memory stays bounded
@@ -12,6 +12,8 @@ whatever the texts are.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,6 +31,12 @@ BATCH_BYTES = 8_000_000
 _SAFE_CUT = re.compile(r" (?=\S)")
 _SPACES = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _UNSAFE = f" ([{_SPACES}]|$)"
+def _letters_with_marks() -> str:
+    """Letters that end in a combining mark once in lower case and composed; the vocabularies split before that mark."""
+    letters = (x for x in map(chr, range(sys.maxunicode + 1)) if x.isalpha())
+    return "".join(x for x in letters if unicodedata.category(unicodedata.normalize("NFC", x.lower())[-1])[0] == "M")
+
+
 #: Opens the special strings of the vocabularies; texts with it are encoded whole.
 _SPECIAL = "<|"
 
@@ -62,6 +70,7 @@ class PieceEncoder:
         self.is_edge[[i for x, i in vocabulary.items()
                       if (x.endswith("</w>") if self.marks_ends else x.startswith("Ġ"))]] = True
         self.stops = np.array([self.tokenizer.encode(x, add_special_tokens=False).ids[0] for x in ".,"], np.uint32)
+        self.unsafe_stop = f"[{_letters_with_marks()}][.,]$"
         self._forget()
 
     def _forget(self) -> None:
@@ -112,7 +121,8 @@ class PieceEncoder:
 
     def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and lengths of distinct pieces that stand after a space."""
-        stopped = pc.match_substring_regex(pieces, r"[\pL\pN][.,]$")
+        stopped = pc.and_not(pc.match_substring_regex(pieces, r"[\pL\pN][.,]$"),
+                             pc.match_substring_regex(pieces, self.unsafe_stop))
         has_stop = stopped.to_numpy(zero_copy_only=False)
         comma = pc.ends_with(pieces, ",").to_numpy(zero_copy_only=False)
         stems = pc.if_else(stopped, pc.utf8_rtrim(pieces, characters=".,"), pieces)

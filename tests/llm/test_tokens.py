@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import sys
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from pitwall.llm.tokens import PieceEncoder, by_bytes, read_tokenizer
 
 PARTS = [" ", "  ", "\n", "\t", "\r\n", " ", "　", "\x1c", "\x00", ".", ",", "...", "'s", "'ll", "Word", "word",
-         "İx", "Σας", "é", "́", "é", "漢字", "🙂", "12", "3", "²", "½", "<|endoftext|>", "<|EndOfText|>",
+         "İx", "İ,", "İ.", "Σας", "é", "́", "é", "漢字", "🙂", "12", "3", "²", "½", "<|endoftext|>", "<|EndOfText|>",
          "<|startoftext|>", "_", "-", "a", "B", "%%%", "it's.", "​", "end.", "x,y", "¿que?"]
 
 
@@ -31,6 +33,17 @@ def test_pieces_encode_like_whole_texts(name):
     assert encoder.count(pa.array(texts)).tolist() == lengths.tolist()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_stops_after_every_letter(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    letters = [x for x in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(x)[0] in "LN"]
+    texts = [" ".join(f"a{x}{stop} {x}{stop}" for x in letters[i:i + 50] for stop in ".,") for i in range(0, len(letters), 50)]
+    expected = [x.ids for x in Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)]
+    ids, lengths = PieceEncoder(read_tokenizer(path)).encode(pa.array(texts))
+    assert lengths.tolist() == [len(x) for x in expected]
+    assert ids.tolist() == [i for x in expected for i in x]
+
+
 def test_batches_are_cut_by_bytes():
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 10, None, "b" * 25, "c", "", "d" * 9]})
     parts = list(by_bytes([batch], "text", 10))
