@@ -29,6 +29,8 @@ GROUP_PIECES = 2000
 SPARE_TOKENS = 16
 #: Fillings compared for one sequence, and sequences tried for each one that the first solution needs.
 FILLINGS, TRIES = 24, 4
+#: In fewer sequences than these, copies of a document may stay together.
+FEW_SEQUENCES = 10
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -151,6 +153,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity:
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
+def _sequences(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The sequence of each length; they are in ascending order, as are the bins' lengths that stand for them."""
+    bins = complete_bins(lengths.tolist(), capacity)
+    by_length = np.argsort([x for b in bins for x in b], kind="stable")
+    return np.repeat(np.arange(len(bins)), [len(b) for b in bins])[by_length]
+
+
 def _packer(level: int, final: bool, shortest: int,
             capacity: int) -> Callable[[tuple[int], pd.DataFrame], pd.DataFrame]:
     """Packs one group; sequences with spare room are left open unless it is the final one.
@@ -159,21 +168,27 @@ def _packer(level: int, final: bool, shortest: int,
     sequence for itself, which is never opened again.
     """
     def pack(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], kind="stable").reset_index(drop=True)
-        bins = complete_bins(rows["length"].tolist(), capacity)
-        lengths = np.array([x for b in bins for x in b], np.int64)
-        sizes = np.array([len(b) for b in bins])
-        sums = np.array([sum(b) for b in bins])
-        number = np.repeat(np.arange(len(bins)), sizes)
-        # The bins' lengths in ascending order stand for the rows in ascending order.
-        rank = np.argsort(lengths, kind="stable")
-        before = np.cumsum(lengths) - lengths
-        offset = before - np.repeat(before[np.cumsum(sizes) - sizes], sizes)
-        rows["sequence_id"] = (level << 50) + (key[0] << 20) + number[rank]
-        rows["offset"] = offset[rank]
-        spare = capacity - sums
+        # Rows of equal length take their places at random, so that copies of a document part.
+        rows["place"] = np.random.default_rng(level).permutation(len(rows))
+        rows = rows.sort_values(["length", "place"]).drop(columns="place").reset_index(drop=True)
+        length = rows["length"].to_numpy()
+        sequence = _sequences(length, capacity)
+        # Copies of a document move to places of longer copies in other sequences; the longest get new sequences.  A few
+        # sequences hold no others to change with.
+        copies = np.flatnonzero(rows[["doc_id", "piece"]].assign(sequence=sequence).duplicated())
+        if len(copies) and sequence.max() >= FEW_SEQUENCES:
+            most = np.bincount(sequence[copies]).max()
+            sequence[copies] = np.append(sequence[copies[most:]],
+                                         sequence.max() + 1 + _sequences(length[copies[-most:]], capacity))
+        order = np.argsort(sequence, kind="stable")
+        sizes = np.bincount(sequence)
+        before = np.cumsum(length[order]) - length[order]
+        offset = np.empty(len(rows), np.int64)
+        offset[order] = before - np.repeat(before[np.cumsum(sizes) - sizes], sizes)
+        spare = capacity - np.bincount(sequence, length).astype(np.int64)
         is_open = (spare > SPARE_TOKENS) & ((sizes > 1) | (spare >= shortest))
-        rows["is_open"] = is_open[number[rank]] & (not final)
+        rows["sequence_id"], rows["offset"] = (level << 50) + (key[0] << 20) + sequence, offset
+        rows["is_open"] = is_open[sequence] & (not final)
         return rows.drop(columns="packing_group")
 
     return pack
@@ -182,30 +197,33 @@ def _packer(level: int, final: bool, shortest: int,
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there.
 
+    Pieces are dealt out by their rows, not their doc_ids, so copies of a
+    document rarely meet in a sequence.
     Open sequences are packed again until one group holds their pieces, or
     until that takes no fewer sequences; then the pieces stay where they were.
     """
+    pieces = save(pieces.withColumn("entry", F.monotonically_increasing_id()), "pieces")
     done, opened, level = None, None, 0
     while True:
         count, shortest = pieces.agg(F.count("*"), F.min("length")).first()
         n_groups = -(-count // GROUP_PIECES)
         final = n_groups <= 1
 
-        grouped = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)),
+        grouped = pieces.withColumn("packing_group", F.pmod(F.xxhash64("entry", F.lit(level)),
                                                             F.lit(max(1, n_groups))))
         packed = grouped.groupBy("packing_group").applyInPandas(
-            _packer(level, final, shortest, capacity), _PIECES + ", sequence_id long, offset long, is_open boolean")
+            _packer(level, final, shortest, capacity), _PIECES + ", entry long, sequence_id long, offset long, is_open boolean")
         if not final:
             packed = save(packed, "packed_pieces")
             # Each sequence has one piece at its start.
             if opened is not None and packed.where("offset = 0").count() >= opened.where("offset = 0").count():
-                return done.unionByName(opened)
+                return done.unionByName(opened).drop("entry")
         closed = packed.where(~F.col("is_open")).drop("is_open")
         done = closed if done is None else done.unionByName(closed)
         if final:
-            return done
+            return done.drop("entry")
         opened = packed.where("is_open").drop("is_open")
-        pieces, level = opened.select("doc_id", "piece", "start", "length", "ids_crc32"), level + 1
+        pieces, level = opened.select("doc_id", "piece", "start", "length", "ids_crc32", "entry"), level + 1
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1,
@@ -218,7 +236,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1,
     A null text counts as empty and is packed as its end id.  Rows that repeat
     a doc_id are packed each; other columns are ignored.
     """
-    return pack_pieces(save(cut_pieces(docs, tokenizer_path, end_id, capacity), "pieces"), capacity)
+    return pack_pieces(cut_pieces(docs, tokenizer_path, end_id, capacity), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,17 @@ def test_packing_ends_when_pieces_stay_apart(spark):
     assert 5000 <= len(sequences) <= 5004  # an odd number of 34s may be left over in each task
 
 
+def test_copies_lie_in_different_sequences(spark):
+    draw = random.Random(8)
+    rows = [(i, 0, 0, draw.randint(1, 60), 0) for i in range(1500) for _ in range(1 + i % 3)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    found = pack_pieces(pieces, 100).toPandas()
+    assert sorted(found["doc_id"]) == sorted(r[0] for r in rows)
+    assert found.groupby("sequence_id")["length"].sum().max() <= 100
+    assert found.duplicated(["sequence_id", "doc_id"]).sum() <= 5
+    assert found["sequence_id"].nunique() <= 1.01 * sum(r[3] for r in rows) / 100
+
+
 def fewest(lengths, capacity):
     """Fewest bins, by trying every place for each length."""
     best = len(lengths)
