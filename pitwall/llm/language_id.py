@@ -7,21 +7,21 @@ smallest; it is rejected when two languages come too close.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard as zstd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.mixing import uniform
 from pitwall.llm.tokens import by_bytes
+from pitwall.llm.words import split_words
 
-#: The dictionaries are learned from about so many labelled documents of each language, this many characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 600, 2000
+#: The dictionaries are learned from about so many labelled documents of each language.
+SAMPLE_DOCS = 600
 #: Words of the dictionaries that decide, and of smaller ones that are added while the decision is too narrow.
 DICTIONARY_WORDS = (6000, 2000, 700, 250, 80, 25)
 LEVEL = 6
@@ -42,22 +42,29 @@ def letters_only(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), r"[^\pL]+", " ")
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, "text"):
+        words, counts = split_words(letters_only(batch["text"]), " ")
+        table = pa.table({"lang": batch["lang"].take(pa.array(np.repeat(np.arange(len(counts)), counts))), "word": words})
+        yield from table.group_by(["lang", "word"]).aggregate([([], "count_all")]).rename_columns(["lang", "word", "n"]).to_batches()
+
+
 def learn_dictionaries(docs: DataFrame) -> dict[str, tuple[str, ...]]:
-    """Dictionaries by language, from a sample of the rows whose ``lang`` isn't null."""
+    """Dictionaries by language, from the whole texts of a sample of the rows whose ``lang`` isn't null."""
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
     if not sizes:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_DOCS / n)))
-    sample = labelled.where(uniform("doc_id") < share[F.col("lang")]).select(
-        "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).toArrow()
-    words: dict[str, Counter] = {lang: Counter() for lang in sizes}
-    for lang, text in zip(sample["lang"].to_pylist(), letters_only(sample["text"].combine_chunks()).to_pylist(),
-                          strict=True):
-        words[lang].update(text.split())
+    sample = labelled.where(uniform("doc_id") < share[F.col("lang")]).select("lang", "text")
+    counts = sample.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= max(DICTIONARY_WORDS)).orderBy("lang", "rank").collect()
+    words: dict[str, list[str]] = {lang: [] for lang in sorted(sizes)}
+    for row in frequent:
+        words[row["lang"]].append(row["word"])
     # Frequent words come last, where references to them are shortest.
-    return {lang: tuple(" ".join(sorted(count, key=lambda w: (-count[w], w))[:n][::-1]) + " " for n in DICTIONARY_WORDS)
-            for lang, count in sorted(words.items())}
+    return {lang: tuple(" ".join(x[:n][::-1]) + " " for n in DICTIONARY_WORDS) for lang, x in words.items()}
 
 
 def classifier(dictionaries: dict[str, tuple[str, ...]]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
