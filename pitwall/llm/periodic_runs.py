@@ -21,8 +21,10 @@ from pitwall.llm.words import join_runs, make_lists, number_runs, split_words
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: A run has at least so many periods and so many words.
 LEAST_PERIODS, LEAST_WORDS = 4, 6
+#: Bytes of text searched at a time; a grammar takes about 30 times as much memory.  A longer text is searched whole.
+BATCH_BYTES = 2_000_000
 #: Places compared at a time.
-_CANDIDATES = 1_000_000
+_CANDIDATES = 250_000
 
 
 def _candidates(letters: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -93,7 +95,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
     repeat a doc_id are searched each; other columns are ignored.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", BATCH_BYTES):
             yield _find(batch)
 
     return docs.select("doc_id", "text").mapInArrow(
