@@ -2,17 +2,28 @@
 
 A folder holds lap files ``NNN-YYYY-<name>-Race.csv`` and weather files
 ``NNN-YYYY-<name>-Race-weather.csv`` (first column an unnamed index).  Both
-kinds are read with one fixed schema each, routed by file-name suffix, and
+kinds are read with one fixed schema each, routed by the end of their names, and
 renamed to the raw-log column names so the same plans run on them.
 Files of any other name are not read; ``unrouted_files`` lists them.
+
+``RaceFolder`` is such a folder for the analyses and for loading.  A line whose
+time or row index can't be read is rejected and kept apart with its file name;
+it never stops the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions import interval_micros
+from pitwall.sources.tables import RaceData
+
+LAP_FILES, WEATHER_FILES = "Race.csv", "weather.csv"
+
 # Lap CSV header, in file order, with the raw-log column each one becomes.
 LAP_CSV_COLUMNS = [
     ("", "row_index", T.LongType()),
@@ -77,6 +88,7 @@ def _read(spark: SparkSession, folder: str, glob: str, columns) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("enforceSchema", True)
+        .option("escape", '"')
         .option("pathGlobFilter", glob)
         .csv(folder)
     )
@@ -93,7 +105,7 @@ def _read(spark: SparkSession, folder: str, glob: str, columns) -> DataFrame:
 
 def read_lap_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lap files of a folder in the lap_log shape, plus ``_corrupt_record``."""
-    df = _read(spark, folder, "*-Race.csv", LAP_CSV_COLUMNS)
+    df = _read(spark, folder, "*" + LAP_FILES, LAP_CSV_COLUMNS)
     return df.withColumn(
         "lap_start_date", F.to_timestamp_ntz(F.col("lap_start_date"))
     )
@@ -101,14 +113,61 @@ def read_lap_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_weather_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Weather files of a folder in the weather_log shape (with stored order)."""
-    df = _read(spark, folder, "*-Race-weather.csv", WEATHER_CSV_COLUMNS)
+    df = _read(spark, folder, "*" + WEATHER_FILES, WEATHER_CSV_COLUMNS)
     return df.withColumn("stored_file", F.col("file_name"))
 
 
-def unrouted_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files in the folder that are neither lap nor weather files."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files of a folder: file_name, and kind (laps, weather or skipped) by the end of the name."""
     files = spark.read.format("binaryFile").load(folder).select(
         F.url_decode(F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\+", "%2B")).alias("file_name"))
-    return files.where(
-        ~F.col("file_name").endswith("-Race.csv")
-        & ~F.col("file_name").endswith("-Race-weather.csv"))
+    name = F.col("file_name")
+    return files.withColumn("kind", F.when(name.endswith(WEATHER_FILES), "weather").when(name.endswith(LAP_FILES), "laps")
+                            .otherwise("skipped"))
+
+
+def unrouted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files in the folder that are neither lap nor weather files."""
+    return list_files(spark, folder).where("kind = 'skipped'").select("file_name")
+
+
+def _is_readable() -> Column:
+    return interval_micros("time").isNotNull() & F.col("row_index").isNotNull()
+
+
+def _rejected(lines: DataFrame, columns: list) -> DataFrame:
+    fields = F.to_csv(F.struct(*(name for _, name, _ in columns)))
+    return lines.where(~_is_readable()).select("file_name", F.coalesce("_corrupt_record", fields).alias("line"))
+
+
+class RaceFolder(RaceData):
+    """The laps and weather samples of a folder of CSV files."""
+
+    @cached_property
+    def lap_lines(self) -> DataFrame:
+        return read_lap_csv_folder(self.spark, self.data_dir)
+
+    @cached_property
+    def weather_lines(self) -> DataFrame:
+        return read_weather_csv_folder(self.spark, self.data_dir)
+
+    @cached_property
+    def lap_log(self) -> DataFrame:
+        """The first line of each row index of a file."""
+        values = [x for _, x, _ in LAP_CSV_COLUMNS if x != "row_index"]
+        first = self.lap_lines.where(_is_readable()).groupBy("file_name", "row_index").agg(
+            F.min_by(F.struct(*values), "stored_pos").alias("line"))
+        return first.select("file_name", "row_index", "line.*")
+
+    @cached_property
+    def weather_log(self) -> DataFrame:
+        return self.weather_lines.where(_is_readable())
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """Lines that can't be loaded: file_name, line."""
+        return _rejected(self.lap_lines, LAP_CSV_COLUMNS).unionByName(_rejected(self.weather_lines, WEATHER_CSV_COLUMNS))
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return list_files(self.spark, self.data_dir)

@@ -201,12 +201,16 @@ class RaceData:
     def weather_links(self) -> DataFrame:
         return weather_file_links(self.weather_log.select("file_name"), self.lap_files)
 
+    @cached_property
+    def first_samples(self) -> DataFrame:
+        """First copy of every sample."""
+        return first_weather_copies(self.weather_log)
+
     @cached_property
     def weather(self) -> DataFrame:
         """First copy of every sample, linked to its race (race_file may be null)."""
-        first = first_weather_copies(self.weather_log)
         micros = interval_micros("time")
-        return first.join(
+        return self.first_samples.join(
             self.weather_links.withColumnRenamed("weather_file", "file_name"),
             on="file_name", how="left",
         ).select(
@@ -354,3 +358,8 @@ class RaceData:
     def qualifying(self) -> DataFrame:
         """Loaded qualifying rows, one per qualify_id (repeats are whole copies)."""
         return self.quali_loaded.where("loaded").drop("loaded").dropDuplicates(["qualify_id"])
+
+
+def race_data(spark: SparkSession, source: str | RaceData) -> RaceData:
+    """The tables of a raw data folder, or ``source`` itself if it already is such a set of tables."""
+    return source if isinstance(source, RaceData) else RaceData(spark, source)
