@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import drivers, tyres
 from pitwall.plans.attractiveness import composite_score_of
 from pitwall.plans.weather import rain_share_of, weather_class_of
-from pitwall.sources import RaceData
+from pitwall.sources import race_data
 
 
 def _range(df: DataFrame, series: str, lo, hi) -> DataFrame:
@@ -19,7 +19,7 @@ def _range(df: DataFrame, series: str, lo, hi) -> DataFrame:
 
 def value_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Axis extremes: mean +- standard error, and paired class means."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     lt = tyres.laptime_stats_of(d)
     st = tyres.stint_stats_of(d)
     parts = [
@@ -39,7 +39,7 @@ def value_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per race: date, circuit, flags, score, weather class, rain, size."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     size = d.lap_rows("race_file", "row_index", "driver").groupBy("race_file").agg(
         F.count_distinct("driver").alias("drivers"), F.count("*").alias("laps"))
     score = composite_score_of(d).select("race_file", "attractiveness_score")

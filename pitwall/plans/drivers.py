@@ -11,7 +11,7 @@ from pitwall.operators.compare import two_class_compare
 from pitwall.operators.final_lap import classified_final_laps
 from pitwall.operators.ranking import ordinal_rank
 from pitwall.plans.weather import RAIN_SHARE_THRESHOLD, weather_class_of
-from pitwall.sources import RaceData
+from pitwall.sources import RaceData, race_data
 
 # Track temperature (degrees C) below which a race counts as cold.
 COLD_TRACK_BELOW = 35.0
@@ -51,7 +51,7 @@ def driver_conditions_of(d: RaceData) -> DataFrame:
 
 def driver_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final position per driver under day/night x city/regular."""
-    return driver_conditions_of(RaceData(spark, data_dir))
+    return driver_conditions_of(race_data(spark, data_dir))
 
 
 def pivot_with_ordinal(long: DataFrame, key: str, columns: list[tuple[str, str]]) -> DataFrame:
@@ -74,7 +74,7 @@ def pivot_with_ordinal(long: DataFrame, key: str, columns: list[tuple[str, str]]
 
 def driver_cond_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver x condition matrix of mean final positions, ranked by row mean."""
-    return pivot_with_ordinal(driver_conditions_of(RaceData(spark, data_dir)), "condition_type",
+    return pivot_with_ordinal(driver_conditions_of(race_data(spark, data_dir)), "condition_type",
                               CONDITION_COLUMNS)
 
 
@@ -84,14 +84,14 @@ def _compare(rows: DataFrame, cls: str, a, b) -> DataFrame:
 
 def driver_day_night(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final position in day races (a) against night races (b)."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     rows = final_positions(d).join(d.races.select("race_file", "night_race"), "race_file")
     return _compare(rows, "night_race", False, True)
 
 
 def driver_city_regular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final position on regular circuits (a) against city circuits (b)."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     rows = final_positions(d).join(d.races.select("race_file", "city_circuit"), "race_file")
     return _compare(rows, "city_circuit", False, True)
 
@@ -113,14 +113,14 @@ def race_cold_class(d: RaceData) -> DataFrame:
 
 def driver_rain_dry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final position in dry races (a) against rain races (b)."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     rows = final_positions(d).join(race_rain_class(d), "race_file")
     return _compare(rows, "is_rain", False, True)
 
 
 def driver_cold_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final position on cold tracks (a) against hot tracks (b)."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     rows = final_positions(d).join(race_cold_class(d), "race_file")
     return _compare(rows, "is_cold", True, False)
 
@@ -135,12 +135,12 @@ def driver_weather_of(d: RaceData) -> DataFrame:
 
 def driver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final position per driver and combined rain/temperature class."""
-    return driver_weather_of(RaceData(spark, data_dir))
+    return driver_weather_of(race_data(spark, data_dir))
 
 
 def driver_weather_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver x weather-class matrix in fixed column order, ranked by row mean."""
-    return pivot_with_ordinal(driver_weather_of(RaceData(spark, data_dir)), "weather_condition",
+    return pivot_with_ordinal(driver_weather_of(race_data(spark, data_dir)), "weather_condition",
                               WEATHER_COLUMNS)
 
 
@@ -153,4 +153,4 @@ def driver_stats_of(d: RaceData) -> DataFrame:
 
 def driver_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career mean, spread and count of each driver's final positions."""
-    return driver_stats_of(RaceData(spark, data_dir))
+    return driver_stats_of(race_data(spark, data_dir))

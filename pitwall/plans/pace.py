@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import interval_micros
-from pitwall.sources import RaceData
+from pitwall.sources import race_data
 from pitwall.sources.tables import clean_laps
 
 
@@ -34,7 +34,7 @@ def pit_stops_of(lap_log: DataFrame) -> DataFrame:
 
 def race_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pit stops and time lost in the pit lane per race and driver."""
-    return pit_stops_of(RaceData(spark, data_dir).lap_log)
+    return pit_stops_of(race_data(spark, data_dir).lap_log)
 
 
 def pace_delta_of(lap_log: DataFrame) -> DataFrame:
@@ -54,4 +54,4 @@ def pace_delta_of(lap_log: DataFrame) -> DataFrame:
 
 def driver_pace_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean-lap pace of each driver against the fastest in the race."""
-    return pace_delta_of(RaceData(spark, data_dir).lap_log)
+    return pace_delta_of(race_data(spark, data_dir).lap_log)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import interval_micros
-from pitwall.sources import RaceData
+from pitwall.sources import RaceData, race_data
 from pitwall.sources.sinks import read_table, stored, write_table
 
 # Plausible speed-trap range (km/h).
@@ -40,7 +40,7 @@ def _duplicates(df: DataFrame, table: str, key_name: str, keys: list[str]) -> Da
 
 def dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that occur in more than one row, per table and key."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     checks = [
         (d.lap_log, "lap_log", "file_name|row_index", ["file_name", "row_index"]),
         (d.raw("weather_log"), "weather_log", "file_name|row_index", ["file_name", "row_index"]),
@@ -69,7 +69,7 @@ REQUIRED_COLUMNS = {
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and null rows of each required column ('\\N' and empty text count as null)."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     parts = []
     for table, cols in REQUIRED_COLUMNS.items():
         df = d.raw(table)
@@ -119,7 +119,7 @@ def dangling_rows(d: RaceData) -> DataFrame:
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write rows with dangling references to a quarantine table, and count them per check and value."""
-    return stored(dangling_rows(RaceData(spark, data_dir)), "quarantine_references").groupBy(
+    return stored(dangling_rows(race_data(spark, data_dir)), "quarantine_references").groupBy(
         "check_name", "value").agg(F.count("*").alias("offending_rows"))
 
 
@@ -156,7 +156,7 @@ def quarantine_bad_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_laps(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Write accepted laps (by season) and quarantined rows; returns both folders."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     reasons = checked_laps(d).select("race_file", "row_index", "reason")
     laps = d.laps.join(reasons, on=["race_file", "row_index"], how="inner")
     accepted = write_table(laps.where(F.col("reason").isNull()).drop("reason"), "laps_accepted", ["year"])

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import file_kind, file_number, race_name_of, season_of
 from pitwall.operators.scalars import scalar_struct
-from pitwall.sources import RaceData
+from pitwall.sources import race_data
 from pitwall.sources.sinks import stored
 
 
 def file_name_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input file name split into number, season, race name and kind."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     names = d.lap_log.select("file_name").unionByName(d.weather_log.select("file_name")).distinct()
     return names.select(
         "file_name",
@@ -26,22 +26,22 @@ def file_name_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's date: the date of lap_start_date on its file's first row."""
-    return RaceData(spark, data_dir).race_dates
+    return race_data(spark, data_dir).race_dates
 
 
 def keyword_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race name -> circuit through the ordered, case-insensitive dictionary."""
-    return RaceData(spark, data_dir).circuit_of_name
+    return race_data(spark, data_dir).circuit_of_name
 
 
 def name_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race name -> city_circuit / night_race by case-sensitive keyword lists."""
-    return RaceData(spark, data_dir).name_flags
+    return race_data(spark, data_dir).name_flags
 
 
 def build_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the race table: one record per lap file."""
-    return stored(RaceData(spark, data_dir).races.drop("file_number"), "races")
+    return stored(race_data(spark, data_dir).races.drop("file_number"), "races")
 
 
 def unmapped_races(races: DataFrame) -> DataFrame:
@@ -62,12 +62,12 @@ def remap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """External calendar races matched to own races by season and round."""
-    return RaceData(spark, data_dir).round_mapping
+    return race_data(spark, data_dir).round_mapping
 
 
 def weather_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather file with its race (or null) and its distinct sample count."""
-    d = RaceData(spark, data_dir)
+    d = race_data(spark, data_dir)
     samples = d.weather_log.groupBy(F.col("file_name").alias("weather_file")).agg(
         F.count_distinct("row_index").alias("samples"))
     return d.weather_links.join(samples, on="weather_file", how="inner").select(

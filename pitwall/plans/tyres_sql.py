@@ -66,3 +66,19 @@ q AS (SELECT tire_compound, quantile_cont(lap_time_s, 0.25) AS q1, quantile_cont
 SELECT l.tire_compound, l.race_file, l.row_index, l.lap_time_s FROM laptimes l JOIN q USING (tire_compound)
 WHERE l.lap_time_s BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
 """
+
+STINT_DEGRADATION_SQL = _STINTS + """,
+clean AS (
+  SELECT s.race_file, s.driver, s.compound, s.stint_no, s.tyre_life AS x, l.lap_time_in_seconds AS y
+  FROM stint_rows s JOIN laps l USING (race_file, row_index) JOIN (SELECT DISTINCT file_name, row_index, track_status FROM lap_log) t
+    ON t.file_name = s.race_file AND t.row_index = s.row_index
+  WHERE s.driver IS NOT NULL AND y > 0 AND l.deleted = false AND pit_in_text IS NULL AND pit_out_text IS NULL AND track_status = 1
+),
+stint_slopes AS (
+  SELECT compound, count(*) AS n, regr_slope(y, x) AS slope, regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx
+  FROM clean GROUP BY race_file, driver, compound, stint_no HAVING min(x) < max(x)
+)
+SELECT compound AS tire_compound, count(*) AS stints, CAST(sum(n) AS BIGINT) AS laps, median(slope) AS median_slope,
+       sum(sxy) / sum(sxx) AS common_slope
+FROM stint_slopes GROUP BY compound
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.correlation import correlation_long
 from pitwall.operators.final_lap import final_lap_rows
-from pitwall.sources import RaceData
+from pitwall.sources import RaceData, race_data
 
 WEATHER_MEASURES = ["air_temp", "track_temp", "humidity", "wind_speed", "pressure"]
 # Rain when more than this share of samples report rain.
@@ -24,7 +24,7 @@ def weather_avg_of(d: RaceData) -> DataFrame:
 
 def weather_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean weather measures of each race."""
-    return weather_avg_of(RaceData(spark, data_dir))
+    return weather_avg_of(race_data(spark, data_dir))
 
 
 def weather_class_of(d: RaceData) -> DataFrame:
@@ -42,7 +42,7 @@ def weather_class_of(d: RaceData) -> DataFrame:
 
 def weather_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain/dry and cold/medium/hot track class of each race."""
-    return weather_class_of(RaceData(spark, data_dir))
+    return weather_class_of(race_data(spark, data_dir))
 
 
 def rain_share_of(d: RaceData) -> DataFrame:
@@ -54,7 +54,7 @@ def rain_share_of(d: RaceData) -> DataFrame:
 
 def rain_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of rainy samples (null counts as dry) and the rainy-race flag."""
-    return rain_share_of(RaceData(spark, data_dir))
+    return rain_share_of(race_data(spark, data_dir))
 
 
 def weather_perf_of(d: RaceData) -> DataFrame:
@@ -68,13 +68,13 @@ def weather_perf_of(d: RaceData) -> DataFrame:
 
 def weather_perf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's final-lap performance next to the race's mean weather."""
-    return weather_perf_of(RaceData(spark, data_dir))
+    return weather_perf_of(race_data(spark, data_dir))
 
 
 def corr_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between final-lap performance and race weather."""
     cols = ["final_position", "avg_speed", "avg_lap_time"] + [f"avg_{m}" for m in WEATHER_MEASURES]
-    return correlation_long(weather_perf_of(RaceData(spark, data_dir)), cols)
+    return correlation_long(weather_perf_of(race_data(spark, data_dir)), cols)
 
 
 def tyre_strategy_of(d: RaceData) -> DataFrame:
@@ -93,14 +93,14 @@ def tyre_strategy_of(d: RaceData) -> DataFrame:
 
 def tyre_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tyre-strategy figures on each driver's final lap."""
-    return tyre_strategy_of(RaceData(spark, data_dir))
+    return tyre_strategy_of(race_data(spark, data_dir))
 
 
 def corr_tyre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among tyre-strategy figures and final position."""
     cols = ["final_position", "compounds_used", "pit_stops", "avg_tyre_life", "avg_lap_time",
             "fresh_tyre_laps"]
-    return correlation_long(tyre_strategy_of(RaceData(spark, data_dir)), cols)
+    return correlation_long(tyre_strategy_of(race_data(spark, data_dir)), cols)
 
 
 def circuit_type_of(d: RaceData) -> DataFrame:
@@ -117,10 +117,10 @@ def circuit_type_of(d: RaceData) -> DataFrame:
 
 def circuit_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race and driver: pace and stops with city/night flags as 0/1."""
-    return circuit_type_of(RaceData(spark, data_dir))
+    return circuit_type_of(race_data(spark, data_dir))
 
 
 def corr_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between circuit-type flags and pace figures."""
     cols = ["city_circuit", "night_race", "avg_speed", "avg_lap_time", "avg_pit_stops"]
-    return correlation_long(circuit_type_of(RaceData(spark, data_dir)), cols)
+    return correlation_long(circuit_type_of(race_data(spark, data_dir)), cols)
