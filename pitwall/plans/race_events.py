@@ -1,4 +1,4 @@
-"""Events of a race that concern all cars: safety-car periods."""
+"""Events of a race: safety-car periods and undercuts."""
 
 from __future__ import annotations
 
@@ -51,3 +51,43 @@ def safety_car_periods_of(d: RaceData) -> DataFrame:
 def safety_car_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety-car periods of each race, who pitted in them, and whether the lead changed hands."""
     return safety_car_periods_of(race_data(spark, data_dir))
+
+
+def undercuts_of(d: RaceData) -> DataFrame:
+    """Drivers who pitted before the car directly ahead, and whether they were ahead once both had stopped.
+
+    Starts from the few laps into the pits, so the lap table is only joined
+    with small tables.  The rival is the one car that was a place ahead on the
+    lap before; a stop counts if the rival came in later, and before the
+    driver's next stop.
+    """
+    rows = d.lap_values("race_file", "driver", "lap_number", "row_index", "position", "session_time_us", "pit_in_text")
+    laps = rows.where("driver IS NOT NULL AND lap_number IS NOT NULL").groupBy("race_file", "driver", "lap_number").agg(
+        F.min_by(F.struct("position", "session_time_us", F.col("pit_in_text").isNotNull().alias("is_in")), "row_index").alias("lap")
+    ).select("race_file", "driver", "lap_number", "lap.*")
+    into_pits = laps.where("is_in").select("race_file", "driver", F.col("lap_number").alias("in_lap"))
+    stops = into_pits.groupBy("race_file", "driver").agg(F.sort_array(F.collect_list("in_lap")).alias("stops"))
+
+    before = into_pits.withColumn("lap_number", F.col("in_lap") - 1).join(laps.drop("is_in"), ["race_file", "driver", "lap_number"])
+    alone = laps.where("position IS NOT NULL").groupBy("race_file", "lap_number", "position").agg(
+        F.count("*").alias("cars"), F.min("driver").alias("rival"), F.min("session_time_us").alias("rival_time_us")).where("cars = 1")
+    pairs = before.withColumn("position", F.col("position") - 1).join(alone, ["race_file", "lap_number", "position"])
+    pairs = pairs.select("race_file", "driver", "in_lap", "rival", ((F.col("session_time_us") - F.col("rival_time_us")) / 1e6).alias("gap_s"))
+
+    pairs = pairs.join(stops, ["race_file", "driver"]).join(
+        stops.select("race_file", F.col("driver").alias("rival"), F.col("stops").alias("rival_stops")), ["race_file", "rival"])
+    pairs = pairs.withColumn("rival_in_lap", F.array_min(F.filter("rival_stops", lambda x: x >= F.col("in_lap")))).where(
+        (F.col("rival_in_lap") > F.col("in_lap"))
+        & ~F.exists("stops", lambda x: (x > F.col("in_lap")) & (x <= F.col("rival_in_lap"))))
+
+    after = laps.where("position IS NOT NULL").select("race_file", "driver", "lap_number", "position")
+    pairs = pairs.withColumn("lap_number", F.col("rival_in_lap") + 1).join(after, ["race_file", "driver", "lap_number"]).join(
+        after.select("race_file", F.col("driver").alias("rival"), "lap_number", F.col("position").alias("rival_position")),
+        ["race_file", "rival", "lap_number"])
+    return pairs.select("race_file", "driver", "in_lap", "rival", "rival_in_lap", "gap_s",
+                        (F.col("position") < F.col("rival_position")).alias("gained"))
+
+
+def undercuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops before the car directly ahead, and whether they gained the place."""
+    return undercuts_of(race_data(spark, data_dir))

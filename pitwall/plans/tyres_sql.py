@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for tyre stints and lap-time statistics."""
 
-from pitwall.sources.tables_sql import RACE_TABLES_SQL
+from pitwall.sources.tables_sql import RACE_TABLES_SQL, micros_sql
 
 _STINTS = RACE_TABLES_SQL + """,
 stint_laps AS (
@@ -67,13 +67,15 @@ SELECT l.tire_compound, l.race_file, l.row_index, l.lap_time_s FROM laptimes l J
 WHERE l.lap_time_s BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
 """
 
-STINT_DEGRADATION_SQL = _STINTS + """,
+_CLEAN_STINTS = _STINTS + """,
 clean AS (
-  SELECT s.race_file, s.driver, s.compound, s.stint_no, s.tyre_life AS x, l.lap_time_in_seconds AS y
+  SELECT s.race_file, s.driver, s.compound, s.stint_no, s.tyre_life AS x, l.lap_time_in_seconds AS y, l.session_time_us AS time_us
   FROM stint_rows s JOIN laps l USING (race_file, row_index) JOIN (SELECT DISTINCT file_name, row_index, track_status FROM lap_log) t
     ON t.file_name = s.race_file AND t.row_index = s.row_index
   WHERE s.driver IS NOT NULL AND y > 0 AND l.deleted = false AND pit_in_text IS NULL AND pit_out_text IS NULL AND track_status = 1
-),
+)"""
+
+STINT_DEGRADATION_SQL = _CLEAN_STINTS + """,
 stint_slopes AS (
   SELECT compound, count(*) AS n, regr_slope(y, x) AS slope, regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx
   FROM clean GROUP BY race_file, driver, compound, stint_no HAVING min(x) < max(x)
@@ -82,3 +84,19 @@ SELECT compound AS tire_compound, count(*) AS stints, CAST(sum(n) AS BIGINT) AS
        sum(sxy) / sum(sxx) AS common_slope
 FROM stint_slopes GROUP BY compound
 """
+
+LAP_TIME_BY_FUEL_SQL = _CLEAN_STINTS + f""",
+fuel AS (
+  SELECT file_name, driver, time_us, max_by(fuel_kg, reading_id) AS kg
+  FROM (SELECT DISTINCT *, {micros_sql('time')} AS time_us FROM fuel_log WHERE fuel_kg IS NOT NULL) GROUP BY file_name, driver, time_us
+),
+full_tanks AS (SELECT file_name, driver, min_by(kg, time_us) AS full_kg FROM fuel GROUP BY file_name, driver),
+corrected AS (
+  SELECT c.*, full_kg - kg AS burnt
+  FROM clean c ASOF JOIN fuel f ON f.file_name = c.race_file AND f.driver = c.driver AND f.time_us <= c.time_us
+  JOIN full_tanks t ON t.file_name = c.race_file AND t.driver = c.driver
+)
+SELECT race_file, driver, stint_no, compound, count(*) AS laps, avg(burnt) AS avg_burnt_kg, avg(y) AS avg_lap_s,
+       avg(y + 0.03 * burnt) AS avg_corrected_s
+FROM corrected GROUP BY race_file, driver, stint_no, compound
+"""

@@ -2,7 +2,7 @@
 
 A data folder holds one Parquet file per raw table (``lap_log``,
 ``weather_log``, ``circuit_info``, ``driver_info``, ``race_calendar``,
-``quali_log``, ``name_keywords``).  Weather rows also carry their stored
+``quali_log``, ``name_keywords``, and ``fuel_log`` for fuel corrections).  Weather rows also carry their stored
 position (file path and row number inside the Parquet file) because
 "first copy in the file" decides which re-sent sample is kept.
 """
@@ -20,6 +20,7 @@ RAW_TABLES = (
     "race_calendar",
     "quali_log",
     "name_keywords",
+    "fuel_log",
 )
 
 
@@ -47,6 +48,7 @@ RAW_SCHEMAS = {
     "quali_log": """qualify_id bigint, ext_race_id bigint, ext_driver_id bigint, position string,
         q1 string, q2 string, q3 string""",
     "name_keywords": "keyword_id int, kind string, keyword string, circuit_id int",
+    "fuel_log": "reading_id bigint, file_name string, driver string, time string, fuel_kg double",
 }
 
 

@@ -4,28 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from pitwall.plans.race_events import safety_car_periods_of
+from invented import lap, races
+from pitwall.plans.race_events import safety_car_periods_of, undercuts_of
 from pitwall.plans.results import race_classification_of, season_standings_of, teammate_duels_of
-from pitwall.plans.tyre_wear import stint_slopes_of
-from pitwall.sources.raw import RAW_SCHEMAS
-from pitwall.sources.tables import RaceData
+from pitwall.plans.tyre_wear import stint_slopes_of, tyre_weather_pace_of
 
 FIRST, SECOND = "001-2024-A Grand Prix-Race.csv", "003-2024-B Grand Prix-Race.csv"
 
 
-def races(spark, laps):
-    """Tables of races with the given laps, dicts by column."""
-    names = [x.split()[0] for x in RAW_SCHEMAS["lap_log"].split(",")]
-    rows = [tuple(({"row_index": i} | x).get(n) for n in names) for i, x in enumerate(laps)]
-    d = RaceData(spark, "")
-    d.lap_log = spark.createDataFrame(rows, " ".join(RAW_SCHEMAS["lap_log"].split()))
-    return d
-
-
-def lap(race, driver, number, seconds, **more):
-    return {"file_name": race, "driver": driver, "lap_number": number, "time": f"0 days 00:00:{seconds:02d}", "team": f"Team {driver[0]}" if driver else "Team A"} | more
-
-
 @pytest.fixture
 def season(spark):
     laps = [lap(FIRST, "AAA", 1.0, 10), lap(FIRST, "AAA", 2.0, 30), lap(FIRST, "AAB", 2.0, 25), lap(FIRST, "AAC", 1.0, 5),
@@ -83,3 +69,27 @@ def test_tyre_wear(spark):
     slower = [x | {"lap_time_in_seconds": x["lap_time_in_seconds"] + 7 * (x["lap_number"] < 4)} for x in laps]
     again = {(r.driver, r.stint_no): (r.laps, r.slope) for r in stint_slopes_of(races(spark, slower)).collect()}
     assert again == found
+
+
+def test_tyre_pace_by_weather(spark):
+    def clean(number, seconds, compound, time):
+        return lap(FIRST, "AAA", number, seconds, compound=compound, lap_time_in_seconds=time, deleted=False, track_status=1)
+
+    laps = [clean(1.0, 5, "SOFT", 1.0), clean(2.0, 10, "SOFT", 90.0), clean(3.0, 20, "HARD", 110.0), clean(4.0, 29, "HARD", 100.0),
+            clean(5.0, 30, "WET", 99.0), clean(6.0, 31, "UNKNOWN", 1.0)]
+    # Nothing is known before second 10.  From second 30 on it rains, and only one compound is driven.
+    weather = [{"file_name": "002-2024-A Grand Prix-Race-weather.csv", "time": f"0 days 00:00:{s}", "rainfall": rain, "track_temp": 40.0}
+               for s, rain in ((10, False), (15, None), (30, True))]
+    found = tyre_weather_pace_of(races(spark, laps, weather_log=weather)).collect()
+    assert sorted(map(tuple, found)) == [("HARD", "Dry", "Medium", 1, 2, pytest.approx(5.0)), ("SOFT", "Dry", "Medium", 1, 1, pytest.approx(-10.0))]
+
+
+def test_undercuts(spark):
+    def drive(driver, positions, stops, gap):
+        return [lap(FIRST, driver, i + 1.0, 90 * i + gap, position=p and float(p), pit_in_time="0 days 00:00:01" if i + 1 in stops else None)
+                for i, p in enumerate(positions)]
+
+    # BBB stops on lap 2, AAA ahead on lap 4; CCC stops with AAA, so it undercuts nobody; DDD has no car ahead of it.
+    laps = drive("AAA", [1, 1, 1, 1, 2, 2], {4}, 0) + drive("BBB", [2, 2, 3, 3, 1, 1], {2}, 3) + drive("CCC", [3, 3, 2, 2, 3, 3], {4}, 5)
+    laps += drive("DDD", [5, 5, 5, 5, 5, 5], {3}, 9)
+    assert [tuple(r) for r in undercuts_of(races(spark, laps)).collect()] == [(FIRST, "BBB", 2.0, "AAA", 4.0, 3.0, True)]
