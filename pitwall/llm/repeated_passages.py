@@ -4,7 +4,9 @@ Every window of ``PASSAGE_BYTES`` bytes has an anchor: the piece of
 ``ANCHOR_BYTES`` bytes in it with the smallest hash.  Equal windows have equal
 anchors, so passages are compared only where documents share anchors.
 Neighbouring windows of one anchor form a context.  Contexts of one anchor
-meet in one task, which finds all their repeats from a suffix array.
+meet in one task, which finds all their repeats from a suffix array.  An anchor
+of very many documents is crowded: its windows are contexts of their own, dealt
+out by what they hold, so that no task gets all of them.
 
 Documents are kept in chunks of some megabytes.  A chunk sends each different
 hash or context once, so a passage that very many documents share stays small.
@@ -26,6 +28,7 @@ from pitwall.llm.common import save
 from pitwall.llm.shingles import mix
 from pitwall.llm.suffixes import maximal_repeats
 from pitwall.llm.tokens import by_bytes, sum_runs
+from pitwall.llm.words import number_runs
 
 PASSAGE_BYTES, ANCHOR_BYTES = 50, 20
 #: Most windows of one context, and its most bytes.
@@ -33,6 +36,8 @@ WINDOWS = PASSAGE_BYTES - ANCHOR_BYTES + 1
 CONTEXT_BYTES = WINDOWS + PASSAGE_BYTES - 1
 #: Bytes of text in a chunk, and for each task that compares contexts.
 CHUNK_BYTES, TASK_BYTES = 2_000_000, 16_000_000
+#: An anchor is crowded when more documents than these have it.
+CROWD = 20_000
 #: Marks a context that several documents of its chunk have.
 _SEVERAL = 128
 _NO_DOC = np.iinfo(np.int64).max
@@ -111,6 +116,20 @@ def find_contexts(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     return first, last - first, hashes, doc
 
 
+def _anchor_id(hashes: np.ndarray, tasks: int) -> np.ndarray:
+    """The task and the key of each anchor in one number."""
+    return _key(hashes).astype(np.uint64) | (_task(hashes, tasks).astype(np.uint64) << np.uint64(32))
+
+
+def _part_crowds(first: np.ndarray, windows: np.ndarray, doc: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Contexts with those of crowded anchors cut into their windows: first, windows, doc, and whether a context was cut."""
+    many = np.flatnonzero(crowded)
+    which, number = number_runs(windows[many])
+    rest = np.flatnonzero(~crowded)
+    return (np.concatenate([first[rest], first[many][which] + number]), np.concatenate([windows[rest], np.ones(len(which), np.int64)]),
+            np.concatenate([doc[rest], doc[many][which]]), np.arange(len(rest) + len(which)) >= len(rest))
+
+
 def _context_bytes(text: np.ndarray, first: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of contexts, filled up with zeros, and a hash of each."""
     padded = np.append(text, np.zeros(CONTEXT_BYTES, np.uint8))
@@ -157,7 +176,7 @@ def _key(hashes: np.ndarray) -> np.ndarray:
 
 
 def _anchors(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The different anchors of each chunk by task; those of several documents come twice."""
+    """The different anchors of each chunk by task, with the number of documents that have each (255 at most)."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             text, lengths, _ = _open(row)
@@ -165,57 +184,71 @@ def _anchors(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             order = np.argsort(hashes, kind="stable")
             hashes, doc = hashes[order], doc[order]
             new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
-            other_doc = np.append(False, ~new[1:] & (doc[1:] != doc[:-1]))[:len(hashes)]
+            new_doc = new | np.append(True, doc[1:] != doc[:-1])[:len(hashes)]
             start = np.flatnonzero(new)
-            shared = np.add.reduceat(other_doc, start) > 0 if len(start) else new
-            hashes = np.concatenate([hashes[start], hashes[start][shared]])
+            docs = np.minimum(np.add.reduceat(new_doc, start, dtype=np.int64) if len(start) else start, 255).astype(np.uint8)
+            hashes = hashes[start]
             parts = _split(hashes, _task(hashes, tasks), tasks)
+            keys = [_key(hashes[x]) for x in parts]
+            order = [np.argsort(x, kind="stable") for x in keys]
             yield pa.RecordBatch.from_pydict({
                 "task": pa.array(range(tasks), pa.int32()), "chunk": pa.array([row["chunk"]] * tasks, pa.int64()),
-                "keys": pa.array([np.sort(_key(hashes[x])).tobytes() for x in parts], pa.binary())})
+                "keys": pa.array([x[o].tobytes() for x, o in zip(keys, order, strict=True)], pa.binary()),
+                "docs": pa.array([docs[x][o].tobytes() for x, o in zip(parts, order, strict=True)], pa.binary())})
 
     return anchors
 
 
-def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of each chunk's anchors, those that stand in several documents."""
-    keys = [np.frombuffer(x, np.uint32) for x in rows["keys"]]
-    every = np.sort(np.concatenate(keys))
-    shared = np.unique(every[1:][every[1:] == every[:-1]])
-    shared = np.append(shared, np.uint32(0xFFFFFFFF))  # so that every key has a place
-    kept = [np.unique(x[shared[np.searchsorted(shared[:-1], x)] == x]).tobytes() for x in keys]
-    return pd.DataFrame({"chunk": rows["chunk"], "part": [{"task": int(t), "keys": k} for t, k in
-                                                          zip(rows["task"], kept, strict=True)]})
+def _shared_anchors(crowd: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Of each chunk's anchors, those that stand in several documents; and once, those that stand in very many."""
+    def shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = [np.frombuffer(x, np.uint32) for x in rows["keys"]]
+        every, docs = np.concatenate(keys), np.concatenate([np.frombuffer(x, np.uint8) for x in rows["docs"]])
+        order = np.argsort(every, kind="stable")
+        every, docs = every[order], docs[order]
+        start = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
+        docs = np.add.reduceat(docs, start, dtype=np.int64) if len(start) else start
+        shared = np.append(every[start][docs > 1], np.uint32(0xFFFFFFFF))  # so that every key has a place
+        kept = [np.unique(x[shared[np.searchsorted(shared[:-1], x)] == x]).tobytes() for x in keys]
+        crowded = every[start][docs > crowd].astype(np.uint64) | np.uint64(int(rows["task"].iloc[0]) << 32)
+        return pd.DataFrame({
+            "chunk": rows["chunk"], "part": [{"task": int(t), "keys": k} for t, k in zip(rows["task"], kept, strict=True)],
+            "crowded": [crowded.tolist()] + [[]] * (len(rows) - 1)})
 
+    return shared_anchors
 
-def _contexts(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+
+def _contexts(tasks: int, crowds: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The different contexts of each chunk's shared anchors by task, each with the first of its documents."""
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zipper = zstd.ZstdCompressor(level=3)
         for row in _rows(batches):
             text, lengths, ids = _open(row)
             first, windows, hashes, doc = find_contexts(text, lengths)
-            task = _task(hashes, tasks)
             wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *(
                 np.frombuffer(x["keys"], np.uint32).astype(np.uint64) | np.uint64(x["task"] << 32) for x in row["parts"])]))
-            mine = _key(hashes).astype(np.uint64) | (task.astype(np.uint64) << np.uint64(32))
+            mine = _anchor_id(hashes, tasks)
             place = np.minimum(np.searchsorted(wanted, mine), max(0, len(wanted) - 1))
             kept = np.flatnonzero(wanted[place] == mine) if len(wanted) else np.zeros(0, np.int64)
-            data, content = _context_bytes(text, first[kept], windows[kept])
-            owner = ids[doc[kept]]
+            crowded = np.isin(mine[kept], crowds)
+            hashes = hashes[kept][~crowded]
+            first, windows, doc, is_cut = _part_crowds(first[kept], windows[kept], doc[kept], crowded)
+            data, content = _context_bytes(text, first, windows)
+            hashes = np.concatenate([hashes, mix(content[is_cut])])  # equal windows go to one task
+            task, owner = _task(hashes, tasks), ids[doc]
             order = np.lexsort((owner, content))
             new = np.append(True, content[order][1:] != content[order][:-1])[:len(order)]
             start = np.flatnonzero(new)
             chosen = order[start]
             last = order[np.append(start[1:], len(order))[:len(start)] - 1]
-            for number, x in enumerate(_split(chosen, task[kept][chosen], tasks)):
+            for number, x in enumerate(_split(chosen, task[chosen], tasks)):
                 if len(x):
                     one = chosen[x]
                     several = owner[one] != owner[last[x]]
                     yield pa.RecordBatch.from_pydict({
                         "task": pa.array([number], pa.int32()), "chunk": pa.array([row["chunk"]], pa.int64()),
-                        "anchors": [_key(hashes[kept][one]).tobytes()],
-                        "windows": [(windows[kept][one] | several * _SEVERAL).astype(np.uint8).tobytes()],
+                        "anchors": [_key(hashes[one]).tobytes()],
+                        "windows": [(windows[one] | several * _SEVERAL).astype(np.uint8).tobytes()],
                         "first_docs": [zipper.compress(owner[one].tobytes())],
                         "data": [zipper.compress(data[one].tobytes())]})
 
@@ -267,49 +300,53 @@ def _first_docs(rows: pd.DataFrame) -> pd.DataFrame:
         "stops": stop[a:b].astype(np.uint8).tobytes(), "docs": found[context[a:b], start[a:b]].tobytes()} for a, b in cut]})
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove from each document of a chunk what earlier documents have."""
-    for row in _rows(batches):
-        text, lengths, ids = _open(row)
-        parts = row["parts"] or []
-        content, start, stop, earlier = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(x[name], kind) for x in parts)])
-                                         for name, kind in (("contents", np.uint64), ("starts", np.uint8),
-                                                            ("stops", np.uint8), ("docs", np.int64)))
-        order = np.argsort(content, kind="stable")
-        content = content[order]
-        removed = np.zeros(len(text) + 1, np.int64)
-        if len(content):
-            first, windows, _, doc = find_contexts(text, lengths)
-            for i in range(0, len(first), 100_000):
-                at = slice(i, i + 100_000)
-                mine = _context_bytes(text, first[at], windows[at])[1]
-                low, high = np.searchsorted(content, mine), np.searchsorted(content, mine, side="right")
-                context = np.repeat(np.arange(len(mine)), high - low)
-                run = order[np.arange(len(context)) - np.repeat(np.cumsum(high - low) - high, high - low)]
-                later = ids[doc[at][context]] > earlier[run]
-                base = first[at][context][later]
-                np.add.at(removed, base + start[run][later], 1)
-                np.add.at(removed, base + stop[run][later] + PASSAGE_BYTES - 1, -1)
-        is_removed = np.cumsum(removed)[:-1] > 0
-        ends = np.cumsum(lengths)
-        edge = np.append(True, is_removed[1:] != is_removed[:-1])[:len(text)]
-        edge[(ends - lengths)[(ends - lengths) < len(text)]] = True
-        starts = np.flatnonzero(edge)
-        stops = np.append(starts[1:], len(text))[:len(starts)]
-        starts, stops = starts[is_removed[starts]], stops[is_removed[starts]]
-        n_spans = np.searchsorted(starts, ends) - np.searchsorted(starts, ends - lengths)
-        origin = np.repeat(ends - lengths, n_spans)
-        spans = pa.StructArray.from_arrays([pa.array(starts - origin), pa.array(stops - origin)], ["start", "stop"])
-        kept = text[~is_removed].tobytes()
-        kept_ends = np.append(0, np.cumsum(lengths - sum_runs(is_removed, lengths))).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(row["doc_ids"], pa.int64()), pa.array(lengths),
-             pa.ListArray.from_arrays(np.append(0, np.cumsum(n_spans)).astype(np.int32), spans),
-             pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(kept_ends), pa.py_buffer(kept)])],
-            ["doc_id", "n_bytes", "removed", "kept"])
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _cut_out(tasks: int, crowds: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Removes from each document of a chunk what earlier documents have."""
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            text, lengths, ids = _open(row)
+            parts = row["parts"] or []
+            content, start, stop, earlier = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(x[name], kind) for x in parts)])
+                                             for name, kind in (("contents", np.uint64), ("starts", np.uint8),
+                                                                ("stops", np.uint8), ("docs", np.int64)))
+            order = np.argsort(content, kind="stable")
+            content = content[order]
+            removed = np.zeros(len(text) + 1, np.int64)
+            if len(content):
+                first, windows, hashes, doc = find_contexts(text, lengths)
+                first, windows, doc, _ = _part_crowds(first, windows, doc, np.isin(_anchor_id(hashes, tasks), crowds))
+                for i in range(0, len(first), 100_000):
+                    at = slice(i, i + 100_000)
+                    mine = _context_bytes(text, first[at], windows[at])[1]
+                    low, high = np.searchsorted(content, mine), np.searchsorted(content, mine, side="right")
+                    context = np.repeat(np.arange(len(mine)), high - low)
+                    run = order[np.arange(len(context)) - np.repeat(np.cumsum(high - low) - high, high - low)]
+                    later = ids[doc[at][context]] > earlier[run]
+                    base = first[at][context][later]
+                    np.add.at(removed, base + start[run][later], 1)
+                    np.add.at(removed, base + stop[run][later] + PASSAGE_BYTES - 1, -1)
+            is_removed = np.cumsum(removed)[:-1] > 0
+            ends = np.cumsum(lengths)
+            edge = np.append(True, is_removed[1:] != is_removed[:-1])[:len(text)]
+            edge[(ends - lengths)[(ends - lengths) < len(text)]] = True
+            starts = np.flatnonzero(edge)
+            stops = np.append(starts[1:], len(text))[:len(starts)]
+            starts, stops = starts[is_removed[starts]], stops[is_removed[starts]]
+            n_spans = np.searchsorted(starts, ends) - np.searchsorted(starts, ends - lengths)
+            origin = np.repeat(ends - lengths, n_spans)
+            spans = pa.StructArray.from_arrays([pa.array(starts - origin), pa.array(stops - origin)], ["start", "stop"])
+            kept = text[~is_removed].tobytes()
+            kept_ends = np.append(0, np.cumsum(lengths - sum_runs(is_removed, lengths))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(lengths),
+                 pa.ListArray.from_arrays(np.append(0, np.cumsum(n_spans)).astype(np.int32), spans),
+                 pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(kept_ends), pa.py_buffer(kept)])],
+                ["doc_id", "n_bytes", "removed", "kept"])
+
+    return cut_out
+
+
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Remove each byte of a ``text`` that lies in 50 bytes which a document with a smaller doc_id has too.
 
     Returns per row: doc_id, n_bytes, removed (the removed runs as start and
@@ -322,16 +359,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     chunks = save(docs.select("doc_id", "text").mapInArrow(_pack, _CHUNK), "text_chunks")
     total = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_BYTES)
-    anchors = chunks.mapInArrow(_anchors(tasks), "task int, chunk long, keys binary")
-    shared = anchors.groupBy("task").applyInPandas(_shared_anchors, "chunk long, part struct<task: int, keys: binary>")
+    anchors = chunks.mapInArrow(_anchors(tasks), "task int, chunk long, keys binary, docs binary")
+    shared = save(anchors.groupBy("task").applyInPandas(
+        _shared_anchors(crowd), "chunk long, part struct<task: int, keys: binary>, crowded array<long>"), "shared_anchors")
+    # Each of them has more than ``crowd`` documents, so there are few.
+    crowds = np.array([r[0] for r in shared.select(F.explode("crowded")).collect()], np.uint64)
     shared = shared.groupBy("chunk").agg(F.collect_list("part").alias("parts"))  # no more than the chunk's own anchors
-    contexts = chunks.join(shared.hint("merge"), "chunk").mapInArrow(_contexts(tasks), (
+    contexts = chunks.join(shared.hint("merge"), "chunk").mapInArrow(_contexts(tasks, crowds), (
         "task int, chunk long, anchors binary, windows binary, first_docs binary, data binary"))
     repeats = contexts.groupBy("task").applyInPandas(
         _first_docs, "chunk long, part struct<contents: binary, starts: binary, stops: binary, docs: binary>")
     repeats = save(repeats, "repeats").groupBy("chunk").agg(F.collect_list("part").alias("parts"))
     return chunks.join(repeats.hint("merge"), "chunk", "left").mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary")
+        _cut_out(tasks, crowds), "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import random
 
 import numpy as np
 
-from pitwall.llm.repeated_passages import remove_repeats
+from pitwall.llm.repeated_passages import _context_bytes, _part_crowds, _task, find_contexts, remove_repeats
+from pitwall.llm.shingles import mix
 from pitwall.llm.suffixes import maximal_repeats
 
 
@@ -31,10 +32,10 @@ def brute_force(rows):
     return result
 
 
-def check(spark, rows):
+def check(spark, rows, **settings):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string")
     expected = brute_force(rows)
-    found = remove_repeats(docs).collect()
+    found = remove_repeats(docs, **settings).collect()
     assert len(found) == len(rows)
     for row in found:
         assert ([(x.start, x.stop) for x in row.removed], bytes(row.kept)) == expected[row.doc_id], row.doc_id
@@ -54,6 +55,7 @@ def test_invented_documents(spark):
              (207, passages[0]), (208, passages[0]), (209, "\0" * 60), (210, "\0" * 70), (211, noise(200_000))]
     rng.shuffle(rows)
     check(spark, rows)
+    check(spark, rows, crowd=5)  # of passages that more documents share, each window is compared by itself
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(empty).count() == 0
 
@@ -66,6 +68,23 @@ def test_texts_with_zeros(spark):
                       for i in range(500)])
 
 
+def test_crowded_anchors_are_spread(spark):
+    # One passage between different texts, in every document.
+    rng = np.random.default_rng(1)
+    passage = "the same sentence of some length stands in all of these documents"
+    texts = ["".join(map(chr, rng.integers(97, 123, 60))) + passage + "".join(map(chr, rng.integers(97, 123, 60))) for _ in range(3000)]
+    text = np.frombuffer("".join(texts).encode(), np.uint8)
+    first, windows, hashes, doc = find_contexts(text, np.array([len(x) for x in texts]))
+    anchors, counts = np.unique(hashes, return_counts=True)
+    common = np.isin(hashes, anchors[counts > 1000])
+    assert common.sum() >= 3000 and windows[common].max() > 1
+    parted, sizes, _, is_cut = _part_crowds(first, windows, doc, common)
+    assert sizes[is_cut].max() == 1 and sizes.sum() == windows.sum() and len(np.unique(parted)) == len(parted)
+    content = _context_bytes(text, parted[is_cut], sizes[is_cut])[1]
+    assert np.bincount(_task(mix(content), 8)).max() < 0.3 * is_cut.sum()
+    check(spark, list(enumerate(texts)), crowd=1000)
+
+
 def test_given_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     check(spark, [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
