@@ -1,6 +1,7 @@
-"""Exact duplicates by an extendible-hash index on shared files.
+"""Exact duplicates by an index of all texts on shared files.
 
-The index has one row per different text: its 64-bit fingerprint, its digest,
+Copies are found by grouping, and looked up in the index by fingerprint and
+digest.  The index is laid out like extendible hashing.  It has one row per different text: its 64-bit fingerprint, its digest,
 the document that stays and the number of copies.  Buckets are prefixes of the
 fingerprint.  The directory doubles while a bucket holds too many texts;
 buckets that fit stay at their shorter prefix.  Each task owns a range of
