@@ -1,11 +1,11 @@
-"""Exact duplicates by an index of all texts on shared files.
-
-Copies are found by grouping, and looked up in the index by fingerprint and
-digest.  The index is laid out like extendible hashing.  It has one row per different text: its 64-bit fingerprint, its digest,
-the document that stays and the number of copies.  Buckets are prefixes of the
-fingerprint.  The directory doubles while a bucket holds too many texts;
-buckets that fit stay at their shorter prefix.  Each task owns a range of
-buckets and writes its files.  Texts with one fingerprint form a chain of rows.
+"""Exact duplicates by an extendible-hash index of all texts on shared files.
+
+A text's 64-bit fingerprint leads to its bucket: the first bits of the
+fingerprint name an entry of the directory, which says how many of them the
+bucket goes by.  The directory doubles while a bucket holds too many texts;
+buckets that fit stay at their shorter prefix.  A bucket, which is a range of
+fingerprints, goes to one task, which chains the texts of each fingerprint,
+compares their bytes and writes its part of the index.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import join_small, save
+from pitwall.llm.common import save
 
-#: Most texts in one bucket of the index.
-BUCKET_TEXTS = 500_000
+#: Most texts in one bucket of the index, and most copies of a text that one task takes.
+BUCKET_TEXTS = 4_000
+#: Buckets grow with the corpus rather than that the directory outgrows about this many entries, since tasks hold it whole.
+DIRECTORY_ENTRIES = 1 << 18
 
 
 def fold_case(text: Column) -> Column:
@@ -50,46 +52,75 @@ def directory(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[int,
 
 
 def build_index(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
-    """Write the index of the texts of ``docs``: local_depth, bucket, fingerprint, text_sha256, keep_id, group_size.
+    """Write the index of the texts of ``docs``.
 
-    Texts are grouped by their fingerprint and then by their bytes, so texts
-    whose fingerprints collide stay apart.  Copies are counted where they are
-    read before anything is shuffled.
+    One row per different text: local_depth, bucket, fingerprint, text_sha256,
+    keep_id and docs (the documents that have it).  A text with more copies
+    than a bucket holds texts has several rows, numbered by ``part`` of
+    ``parts``, each from a task of its own.
     """
-    text = fold_case(F.col("text"))
-    texts = (docs.select("doc_id", text.alias("key"))
-             .groupBy(F.xxhash64("key").alias("fingerprint"), "key")
-             .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-             .select("fingerprint", F.sha2("key", 256).alias("text_sha256"), "keep_id", "group_size"))
-    texts = save(texts, "different_texts")
-    depth, entries = directory(texts, bucket_texts)
-    placed = join_small(texts.withColumn("entry", _bucket(F.col("fingerprint"), depth)), entries, ["entry"])
-    placed = placed.select("local_depth", _bucket(F.col("fingerprint"), F.col("local_depth")).alias("bucket"),
-                           "fingerprint", "text_sha256", "keep_id", "group_size")
-    return save(placed.repartitionByRange("fingerprint").sortWithinPartitions("fingerprint"), "text_index")
+    rows = docs.select("doc_id", fold_case(F.col("text")).alias("key")).withColumn("fingerprint", F.xxhash64("key"))
+    # Copies are counted where they are read, so only fingerprints are shuffled.
+    counts = save(rows.groupBy("fingerprint").agg(F.count("*").alias("copies")), "fingerprints")
+    total = counts.agg(F.sum("copies")).first()[0] or 0
+    bucket_texts = max(bucket_texts, 2 * total // DIRECTORY_ENTRIES)
+    depth, entries = directory(counts, bucket_texts)
+    entries = save(entries, "directory")
+    # At most total / bucket_texts texts are that frequent.
+    frequent = counts.where(F.col("copies") > bucket_texts).select(
+        "fingerprint", F.ceil(F.col("copies") / bucket_texts).cast("int").alias("parts"))
+    placed = (rows.withColumn("entry", _bucket(F.col("fingerprint"), depth))
+              .join(F.broadcast(entries) if 2 ** depth <= 4 * DIRECTORY_ENTRIES else entries, "entry")
+              .join(F.broadcast(frequent), "fingerprint", "left")
+              .withColumn("parts", F.coalesce("parts", F.lit(1)))
+              .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+              .withColumn("bucket", _bucket(F.col("fingerprint"), F.col("local_depth"))))
+    owner = ["local_depth", "bucket", "part"]
+    chains = placed.repartition(*owner).groupBy(*owner, "parts", "fingerprint", "key").agg(
+        F.max("doc_id").alias("keep_id"), F.collect_list(F.struct("doc_id")).alias("docs"))
+    return save(chains.withColumn("text_sha256", F.sha2("key", 256)).drop("key"), "text_index")
+
+
+def _documents(index: DataFrame) -> DataFrame:
+    """What an index says of each document."""
+    text = ["fingerprint", "text_sha256"]
+    split = index.where("parts > 1").groupBy(*text).agg(
+        F.max("keep_id").alias("last_id"), F.sum(F.size("docs")).alias("copies"))
+    keep_id = F.coalesce("last_id", "keep_id")
+    return (index.join(F.broadcast(split), text, "left")
+            .select(F.explode("docs").alias("doc"), keep_id.alias("keep_id"),
+                    F.coalesce("copies", F.size("docs").cast("long")).alias("group_size"), "text_sha256")
+            .select("doc.doc_id", "keep_id", "group_size", F.col("doc.doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+                    "text_sha256"))
 
 
 def find_copies(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
-    """Look every document up in the index of all texts.
+    """Find the documents with equal texts.
 
     Texts are equal when they are identical after lower-casing A-Z only; null
     counts as empty.  Of equal texts the row with the largest doc_id stays.
     Returns per row: doc_id, keep_id, group_size, kept and text_sha256 (of the
-    folded text).  Rows that repeat a doc_id share its outcome, a null doc_id
-    stays only if all its copies have none; other columns are ignored.
+    folded text).  Rows that repeat both doc_id and text share their outcome, a
+    null doc_id stays only if all its copies have none; other columns are
+    ignored.
     """
-    key = fold_case(F.col("text"))
-    rows = docs.select("doc_id", key.alias("key")).select(
-        "doc_id", F.xxhash64("key").alias("fingerprint"), F.sha2("key", 256).alias("text_sha256"))
-    index = build_index(docs, bucket_texts).select("fingerprint", "text_sha256", "keep_id", "group_size")
-    return rows.join(index, ["fingerprint", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    return _documents(build_index(docs, bucket_texts))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, with all their columns."""
-    dropped = find_copies(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(save(dropped, "copies").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """The documents without exact copies, with all their columns.
+
+    Each different text stays once, also where a doc_id is null or stands for
+    several texts.  Of rows that repeat both doc_id and text any one stays.
+    """
+    index = build_index(docs)
+    dropped = save(_documents(index).where("NOT kept").select("doc_id", "text_sha256").distinct(), "copies")
+    same_text = F.sha2(fold_case(docs["text"]), 256) == dropped["text_sha256"]
+    kept = docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(dropped["doc_id"]) & same_text, "left_anti")
+    if index.where(F.size(F.array_distinct("docs")) < F.size("docs")).head(1):
+        kept = (kept.select("doc_id", fold_case(F.col("text")).alias("key"), F.struct(*docs.columns).alias("row"))
+                .dropDuplicates(["doc_id", "key"]).select("row.*"))
+    return kept
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,30 @@ def test_copies_against_groups_in_python(spark):
     assert find_copies(docs.limit(0)).count() == 0
 
 
+def test_removal_goes_by_rows(spark):
+    # Document 5 has two texts, one of them a copy; document 7 comes twice; two rows have no doc_id.
+    rows = [(5, "one", "a"), (5, "two", "b"), (6, "ONE", "c"), (7, "three", "d"), (7, "Three", "e"), (None, "four", "f"),
+            (None, "two", "g"), (None, "four", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_sha256 string")
+    kept = drop_copies(docs)
+    assert kept.columns == docs.columns
+    found = sorted((str(r.doc_id), r.text.lower()) for r in kept.collect())
+    assert found == [("5", "two"), ("6", "one"), ("7", "three"), ("None", "four")]
+
+
+def test_bucket_goes_to_one_task(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "CAST(CASE WHEN id % 3 = 0 THEN 0 ELSE id END AS STRING) AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    index = build_index(docs, 100).withColumn("file", F.input_file_name())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert index.select("file").distinct().count() > 1
+    assert index.groupBy("local_depth", "bucket", "part").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0
+    # A third of all documents have one text, which several tasks share.
+    parts = index.where("parts > 1").select(F.size("docs").alias("n")).collect()
+    assert len(parts) >= 10 and sum(r.n for r in parts) == 1000 and max(r.n for r in parts) < 200
+    assert find_copies(docs, 100).where("group_size = 1000 AND keep_id = 2997").count() == 1000
+
+
 def test_directory_splits_full_buckets_only(spark):
     texts = spark.range(3000).select((F.when(F.col("id") < 2900, F.shiftrightunsigned(F.xxhash64("id"), 2))
                                       .otherwise(F.xxhash64("id"))).alias("fingerprint"))
