@@ -51,51 +51,44 @@ def directory(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[int,
     return depth, entries.select("entry", F.coalesce(*fits, F.lit(depth)).alias("local_depth"))
 
 
-def build_index(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
-    """Write the index of the texts of ``docs``.
+def build_index(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[DataFrame, DataFrame]:
+    """Write the index of the texts of ``docs``, and where each document is found in it.
 
-    One row per different text: local_depth, bucket, fingerprint, text_sha256,
-    keep_id and docs (the documents that have it).  A text with more copies
-    than a bucket holds texts has several rows, numbered by ``part`` of
-    ``parts``, each from a task of its own.
+    The index has one row per different text: local_depth, bucket,
+    fingerprint, text_sha256, keep_id and group_size.  A text with more copies
+    than a bucket holds texts is dealt out to several tasks first.  The other
+    table has doc_id and the index's first four columns.
     """
     rows = docs.select("doc_id", fold_case(F.col("text")).alias("key")).withColumn("fingerprint", F.xxhash64("key"))
-    # Copies are counted where they are read, so only fingerprints are shuffled.
-    counts = save(rows.groupBy("fingerprint").agg(F.count("*").alias("copies")), "fingerprints")
+    digests = save(rows.select("doc_id", "fingerprint", F.sha2("key", 256).alias("text_sha256")), "text_digests")
+    counts = save(digests.groupBy("fingerprint").agg(F.count("*").alias("copies")), "fingerprints")
     total = counts.agg(F.sum("copies")).first()[0] or 0
     bucket_texts = max(bucket_texts, 2 * total // DIRECTORY_ENTRIES)
     depth, entries = directory(counts, bucket_texts)
     entries = save(entries, "directory")
+    if 2 ** depth <= 4 * DIRECTORY_ENTRIES:
+        entries = F.broadcast(entries)
+
+    def place(texts: DataFrame) -> DataFrame:
+        return (texts.withColumn("entry", _bucket(F.col("fingerprint"), depth)).join(entries, "entry").drop("entry")
+                .withColumn("bucket", _bucket(F.col("fingerprint"), F.col("local_depth"))))
+
     # At most total / bucket_texts texts are that frequent.
     frequent = counts.where(F.col("copies") > bucket_texts).select(
         "fingerprint", F.ceil(F.col("copies") / bucket_texts).cast("int").alias("parts"))
-    placed = (rows.withColumn("entry", _bucket(F.col("fingerprint"), depth))
-              .join(F.broadcast(entries) if 2 ** depth <= 4 * DIRECTORY_ENTRIES else entries, "entry")
-              .join(F.broadcast(frequent), "fingerprint", "left")
-              .withColumn("parts", F.coalesce("parts", F.lit(1)))
-              .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-              .withColumn("bucket", _bucket(F.col("fingerprint"), F.col("local_depth"))))
-    owner = ["local_depth", "bucket", "part"]
-    chains = placed.repartition(*owner).groupBy(*owner, "parts", "fingerprint", "key").agg(
-        F.max("doc_id").alias("keep_id"), F.collect_list(F.struct("doc_id")).alias("docs"))
-    return save(chains.withColumn("text_sha256", F.sha2("key", 256)).drop("key"), "text_index")
-
-
-def _documents(index: DataFrame) -> DataFrame:
-    """What an index says of each document."""
-    text = ["fingerprint", "text_sha256"]
-    split = index.where("parts > 1").groupBy(*text).agg(
-        F.max("keep_id").alias("last_id"), F.sum(F.size("docs")).alias("copies"))
-    keep_id = F.coalesce("last_id", "keep_id")
-    return (index.join(F.broadcast(split), text, "left")
-            .select(F.explode("docs").alias("doc"), keep_id.alias("keep_id"),
-                    F.coalesce("copies", F.size("docs").cast("long")).alias("group_size"), "text_sha256")
-            .select("doc.doc_id", "keep_id", "group_size", F.col("doc.doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+    placed = place(rows).join(F.broadcast(frequent), "fingerprint", "left").withColumn("part", part)
+    chains = (placed.repartition("local_depth", "bucket", "part")
+              .groupBy("local_depth", "bucket", "part", "fingerprint", "key")
+              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies")))
+    parts = save(chains.withColumn("text_sha256", F.sha2("key", 256)).drop("key"), "text_index")
+    index = parts.groupBy("local_depth", "bucket", "fingerprint", "text_sha256").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    return index, place(digests)
 
 
 def find_copies(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
-    """Find the documents with equal texts.
+    """Look every document up in the index of all texts.
 
     Texts are equal when they are identical after lower-casing A-Z only; null
     counts as empty.  Of equal texts the row with the largest doc_id stays.
@@ -104,7 +97,9 @@ def find_copies(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     null doc_id stays only if all its copies have none; other columns are
     ignored.
     """
-    return _documents(build_index(docs, bucket_texts))
+    index, rows = build_index(docs, bucket_texts)
+    return rows.join(index, ["local_depth", "bucket", "fingerprint", "text_sha256"]).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -113,11 +108,11 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Each different text stays once, also where a doc_id is null or stands for
     several texts.  Of rows that repeat both doc_id and text any one stays.
     """
-    index = build_index(docs)
-    dropped = save(_documents(index).where("NOT kept").select("doc_id", "text_sha256").distinct(), "copies")
+    found = save(find_copies(docs), "copies")
+    dropped = found.where("NOT kept").select("doc_id", "text_sha256").distinct()
     same_text = F.sha2(fold_case(docs["text"]), 256) == dropped["text_sha256"]
     kept = docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(dropped["doc_id"]) & same_text, "left_anti")
-    if index.where(F.size(F.array_distinct("docs")) < F.size("docs")).head(1):
+    if found.where("kept").groupBy("text_sha256").count().where("count > 1").head(1):
         kept = (kept.select("doc_id", fold_case(F.col("text")).alias("key"), F.struct(*docs.columns).alias("row"))
                 .dropDuplicates(["doc_id", "key"]).select("row.*"))
     return kept
