@@ -54,10 +54,11 @@ def directory(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[int,
 def build_index(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[DataFrame, DataFrame]:
     """Write the index of the texts of ``docs``, and where each document is found in it.
 
-    The index has one row per different text: local_depth, bucket,
+    The index has one row per different text: local_depth, bucket, part,
     fingerprint, text_sha256, keep_id and group_size.  A text with more copies
-    than a bucket holds texts is dealt out to several tasks first.  The other
-    table has doc_id and the index's first four columns.
+    than a bucket holds texts has several parts, so that several tasks share
+    it, each with a row that says the same.  The other table has doc_id and the
+    index's first five columns.
     """
     rows = docs.select("doc_id", fold_case(F.col("text")).alias("key")).withColumn("fingerprint", F.xxhash64("key"))
     digests = save(rows.select("doc_id", "fingerprint", F.sha2("key", 256).alias("text_sha256")), "text_digests")
@@ -69,21 +70,23 @@ def build_index(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[Data
     if 2 ** depth <= 4 * DIRECTORY_ENTRIES:
         entries = F.broadcast(entries)
 
+    # At most total / bucket_texts texts are that frequent.
+    frequent = F.broadcast(counts.where(F.col("copies") > bucket_texts).select(
+        "fingerprint", F.ceil(F.col("copies") / bucket_texts).cast("int").alias("parts")))
+
     def place(texts: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
         return (texts.withColumn("entry", _bucket(F.col("fingerprint"), depth)).join(entries, "entry").drop("entry")
-                .withColumn("bucket", _bucket(F.col("fingerprint"), F.col("local_depth"))))
+                .withColumn("bucket", _bucket(F.col("fingerprint"), F.col("local_depth")))
+                .join(frequent, "fingerprint", "left").withColumn("part", part).drop("parts"))
 
-    # At most total / bucket_texts texts are that frequent.
-    frequent = counts.where(F.col("copies") > bucket_texts).select(
-        "fingerprint", F.ceil(F.col("copies") / bucket_texts).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    placed = place(rows).join(F.broadcast(frequent), "fingerprint", "left").withColumn("part", part)
-    chains = (placed.repartition("local_depth", "bucket", "part")
+    chains = (place(rows).repartition("local_depth", "bucket", "part")
               .groupBy("local_depth", "bucket", "part", "fingerprint", "key")
-              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies")))
+              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     parts = save(chains.withColumn("text_sha256", F.sha2("key", 256)).drop("key"), "text_index")
-    index = parts.groupBy("local_depth", "bucket", "fingerprint", "text_sha256").agg(
-        F.max("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    # One row per part of a text.
+    text = Window.partitionBy("local_depth", "bucket", "fingerprint", "text_sha256")
+    index = parts.withColumns({"keep_id": F.max("keep_id").over(text), "group_size": F.sum("group_size").over(text)})
     return index, place(digests)
 
 
@@ -98,7 +101,7 @@ def find_copies(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     ignored.
     """
     index, rows = build_index(docs, bucket_texts)
-    return rows.join(index, ["local_depth", "bucket", "fingerprint", "text_sha256"]).select(
+    return rows.join(index, ["local_depth", "bucket", "part", "fingerprint", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
