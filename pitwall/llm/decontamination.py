@@ -33,7 +33,8 @@ _HITS = "array<struct<start: long, stop: long>>"
 
 
 def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return split_words(pc.ascii_lower(texts.cast(pa.large_string())), NO_WORD)
+    # Arrow garbles a slice that is cast to large strings before it is put in lower case.
+    return split_words(pc.ascii_lower(texts), NO_WORD)
 
 
 def suffix_array(letters: np.ndarray, depth: int) -> np.ndarray:

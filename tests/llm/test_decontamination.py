@@ -64,6 +64,16 @@ def test_equals_search_for_every_window(spark, tables, monkeypatch, block_bytes)
     assert {(r.doc_id, len(words_of(r.text))) for r in kept.collect()} == clean
 
 
+def test_finds_passages_in_every_part_of_a_large_batch(spark, tables):
+    _, items, _, benchmark = tables
+    passage = items[1][1]
+    size = len(words_of(passage))
+    rows = [(i, "Filler, " * 100_000 + passage) for i in range(25)]  # 20 MB, more than is searched at a time
+    found = find_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), benchmark.where("item_id = 1"))
+    assert sorted((r.doc_id, r.n_words, [tuple(x) for x in r.hits], r["items"]) for r in found.collect()) == [
+        (i, 100_000 + size, [(100_000, 100_000 + size)], ["1"]) for i, _ in rows]
+
+
 def test_longest_matches(spark, tables):
     _, items, _, benchmark = tables
     item = words_of(items[2][1])
