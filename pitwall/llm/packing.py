@@ -23,6 +23,8 @@ from pitwall.llm.common import save
 from pitwall.llm.tokens import by_bytes, piece_encoder, read_tokenizer
 
 SEQUENCE_TOKENS = 4096
+#: Bytes of text encoded at a time; a worker holds several times as much meanwhile.
+ENCODED_BYTES = 4_000_000
 #: Pieces packed together in one task, on average.
 GROUP_PIECES = 2000
 #: Sequences of a group with more unused tokens than this are packed again with those of other groups.
@@ -132,7 +134,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(definition)
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", ENCODED_BYTES):
             ids, lengths = encoder.encode(batch["text"])
             ids = ids.astype("<u4", copy=False)
             firsts, sizes = np.cumsum(lengths) - lengths, lengths + 1
