@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,10 +154,14 @@ class RaceFolder(RaceData):
     @cached_property
     def lap_log(self) -> DataFrame:
         """The first line of each row index of a file."""
-        values = [x for _, x, _ in LAP_CSV_COLUMNS if x != "row_index"]
-        first = self.lap_lines.where(_is_readable()).groupBy("file_name", "row_index").agg(
-            F.min_by(F.struct(*values), "stored_pos").alias("line"))
-        return first.select("file_name", "row_index", "line.*")
+        # Numbered instead of aggregated, so that only the columns in use are moved.
+        copies = Window.partitionBy("file_name", "row_index").orderBy("stored_pos")
+        lines = self.lap_lines.where(_is_readable()).withColumn("copy", F.row_number().over(copies))
+        return lines.where("copy = 1").select("file_name", *(x for _, x, _ in LAP_CSV_COLUMNS))
+
+    def lap_rows(self, *columns: str) -> DataFrame:
+        """Cleaned lap rows; ``lap_log`` has no copies that would have to be dropped."""
+        return super().lap_rows(*columns) if self._shared_laps else self.lap_values(*columns)
 
     @cached_property
     def weather_log(self) -> DataFrame:
